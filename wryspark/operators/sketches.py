@@ -80,7 +80,7 @@ def heavy_hitters(tokens: DataFrame, token_col: str, support: float, error: floa
     total = partial.agg(F.sum("n")).first()[0] or 0
     merged = partial.filter(F.col("token").isNotNull()).groupBy("token").agg(F.sum("est").alias("est_freq"))
     # Report est >= (support - error) * N, compared in exact decimal arithmetic.
-    threshold = F.lit(str(support - error)).cast("decimal(20,12)") * F.lit(int(total)).cast("decimal(38,0)")
-    return merged.filter(F.col("est_freq").cast("decimal(38,0)") >= threshold).select(
+    threshold = F.lit(str(round(support - error, 10))).cast("decimal(12,10)") * F.lit(int(total)).cast("decimal(20,0)")
+    return merged.filter(F.col("est_freq").cast("decimal(20,0)") >= threshold).select(
         "token", F.col("est_freq").cast("long")
     )

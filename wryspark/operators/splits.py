@@ -17,7 +17,7 @@ from wryspark.operators.ranking import global_rank
 
 def _scaled(fraction: float, n: str) -> Column:
     """``fraction * n`` in exact decimal arithmetic, so ceil(0.1 * 30) is 3, not 4."""
-    return F.lit(str(fraction)).cast("decimal(20,12)") * F.col(n).cast("decimal(20,0)")
+    return F.lit(str(fraction)).cast("decimal(12,10)") * F.col(n).cast("decimal(20,0)")
 
 
 def _hash_rank(df: DataFrame, salt: str, key: str, tie_cols: list[str], rank_col: str, total_col: str) -> DataFrame:

@@ -20,8 +20,9 @@ def exact_quantile(hist: DataFrame, group: str, value: str, count: str, q: float
     total = Window.partitionBy(group)
     h = hist.withColumn("_cum", F.sum(count).over(running)).withColumn("_tot", F.sum(count).over(total))
     # cum / tot >= q, compared exactly in decimal arithmetic.
-    reached = F.col("_cum").cast("decimal(38,0)") >= F.lit(str(q)).cast("decimal(20,10)") * F.col("_tot").cast(
-        "decimal(38,0)"
+    # Precisions stay small enough that Spark never drops the fraction.
+    reached = F.col("_cum").cast("decimal(20,0)") >= F.lit(str(q)).cast("decimal(12,10)") * F.col("_tot").cast(
+        "decimal(20,0)"
     )
     return h.filter(reached).groupBy(group).agg(F.min(value).alias(f"q_{q}"))
 

@@ -111,6 +111,7 @@ def unlabeled_rows(raw: DataFrame) -> DataFrame:
     first = F.min(
         F.struct(
             F.col("ingested_at"),
+            F.col("comment").isNotNull().alias("_has_text"),
             F.col("comment"),
             F.col("created_utc"),
         )
