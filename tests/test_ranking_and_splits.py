@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wryspark.operators.batching import length_batches, pad_batches
@@ -44,6 +46,39 @@ def test_holdout_sizes_and_partition_independence(spark):
     assert _split_rows(other) != _split_rows(a)
 
 
+def _brute_force_first(rows, salt, k):
+    """The first k rows in hash order, tie-broken by label then comment (nulls first)."""
+    import hashlib
+
+    def order(r):
+        digest = hashlib.md5(f"{salt}:{r[0]}".encode()).hexdigest()
+        return (digest, r[0], r[1], r[2] is not None, r[2] or "")
+
+    return sorted(sorted(rows, key=order)[:k], key=repr)
+
+
+@pytest.mark.parametrize("window_max_rows", [1_000_000, 0])
+def test_holdout_cut_inside_a_hot_key_matches_brute_force(spark, monkeypatch, window_max_rows):
+    # A third of the rows share one comment id with varied labels and texts, and the
+    # cut is placed inside that id's rows, so the exact tie-breaking decides the split.
+    import hashlib
+
+    from wryspark.operators import splits
+
+    monkeypatch.setattr(splits, "WINDOW_MAX_ROWS", window_max_rows)
+    cold = [(i, i % 2, None if i % 11 == 0 else f"c{i}") for i in range(1, 201)]
+    first_key = min(range(1, 201), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    hot = [(first_key, j % 2, None if j % 9 == 0 else f"h{j % 40}") for j in range(100)]
+    rows = cold + hot
+    df = spark.createDataFrame(rows, "comment_id long, label int, comment string").repartition(6)
+    test_size = 0.2  # 60 of 300 rows: the hot id's 101 rows come first, so the cut falls inside them
+    got = sorted(
+        ((r["comment_id"], r["label"], r["comment"]) for r in holdout_split(df, test_size).collect() if r["split"] == "test"),
+        key=repr,
+    )
+    assert got == _brute_force_first(rows, "42", math.ceil(test_size * len(rows)))
+
+
 def test_three_way_split_sizes(spark):
     df = spark.createDataFrame([(i, i % 2, f"c{i}") for i in range(30)], "comment_id long, label int, comment string")
     parts = [r["split"] for r in train_valid_test_split(df).collect()]

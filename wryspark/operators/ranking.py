@@ -59,7 +59,7 @@ def global_rank(
     group_by = list(group_by)
     keys = [F.col(g).asc_nulls_first() for g in group_by] + [_sort_key(c) for c in order_by]
     named = {c for c in order_by if isinstance(c, str)} | set(group_by)
-    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in named and _orderable(df, c)]
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in named and orderable(df, c)]
     keys = keys + rest + [F.col(_SALT).asc()]
 
     salted = df.withColumn(_SALT, F.monotonically_increasing_id())
@@ -105,6 +105,6 @@ def global_rank(
     return ranked.drop(_MID, _PID, "_offset", "_first_mid")
 
 
-def _orderable(df: DataFrame, name: str) -> bool:
+def orderable(df: DataFrame, name: str) -> bool:
     dtype = df.schema[name].dataType.typeName()
     return dtype not in ("map", "variant")

@@ -4,26 +4,91 @@
 the partitioning. Here rows are ordered by an MD5 hash of a salted key and
 cut at an exact count, so the same seed always gives the same rows and the
 sizes are exact for any table size.
+
+A split only needs to know which side of the cut each row falls on, not
+every row's position, so the table is never sorted as a whole:
+
+1. count rows per hash prefix (the first four hex digits, at most 65,536
+   groups; a partial aggregate over the key column only);
+2. from those counts, find the one prefix group that holds the cut;
+3. rows in earlier groups are before the cut and rows in later groups after
+   it; only the rows of the cut's group are ranked exactly (with the full
+   tie-breaking order) to place them.
+
+The text columns are read and filtered in place; only the rows of one
+prefix group (about 1/65,536 of the table, or a hot key's rows) are
+shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import decimal
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wryspark.functions.hashing import hash_order_key
-from wryspark.operators.ranking import global_rank
+from wryspark.operators.ranking import global_rank, orderable
 
+PREFIX_DIGITS = 4
+# The cut's prefix group is ranked in one window task up to this many rows
+# (its size is known exactly from the prefix counts); a larger group, such as
+# a hot key's rows, is ranked across tasks.
+WINDOW_MAX_ROWS = 1_000_000
+_HKEY = "_hkey"
+_BUCKET = "_hbucket"
 
-def _scaled(fraction: float, n: str) -> Column:
-    """``fraction * n`` in exact decimal arithmetic, so ceil(0.1 * 30) is 3, not 4."""
-    return F.lit(str(fraction)).cast("decimal(12,10)") * F.col(n).cast("decimal(20,0)")
 
+def exact_count(fraction: float, n: int, rounding: str) -> int:
+    """``fraction * n`` rounded in exact decimal arithmetic, so ceil(0.1 * 30) is 3, not 4.
 
-def _hash_rank(df: DataFrame, salt: str, key: str, tie_cols: list[str], rank_col: str, total_col: str) -> DataFrame:
-    df = df.withColumn("_hkey", hash_order_key(salt, key))
-    ranked = global_rank(df, ["_hkey", key, *tie_cols], rank_col=rank_col, total_col=total_col)
-    return ranked.drop("_hkey")
+    ``rounding`` is ``'ceil'`` or ``'half_up'`` (halves away from zero).
+    """
+    mode = decimal.ROUND_CEILING if rounding == "ceil" else decimal.ROUND_HALF_UP
+    return int((decimal.Decimal(str(fraction)) * n).quantize(decimal.Decimal(1), rounding=mode))
+
+
+def cut_in_hash_order(
+    df: DataFrame,
+    salt: str,
+    key: str,
+    tie_cols: list[str],
+    first_count: Callable[[int], int],
+    flag_col: str,
+) -> DataFrame:
+    """Flag the first ``first_count(n)`` rows in hash order (salt ``salt``).
+
+    The order is ``md5('<salt>:' || key)``, then ``key``, then ``tie_cols``
+    and every remaining column (nulls first), so rows that tie on it are
+    identical and the flagged set does not depend on the partitioning.
+    """
+    hashed = df.withColumn(_HKEY, hash_order_key(salt, key))
+    hashed = hashed.withColumn(_BUCKET, F.substring(_HKEY, 1, PREFIX_DIGITS))
+    # At most 16**PREFIX_DIGITS rows reach the driver, whatever the table size.
+    counts = sorted((r[_BUCKET], r["n"]) for r in hashed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(c for _, c in counts)
+    cut = first_count(n)
+    out_cols = [*df.columns, flag_col]
+    if cut <= 0 or cut >= n:
+        return df.withColumn(flag_col, F.lit(cut >= n and n > 0))
+
+    before = 0
+    for bucket, c in counts:
+        if before + c >= cut:
+            break
+        before += c
+    outside = hashed.filter(F.col(_BUCKET) != bucket).withColumn(flag_col, F.col(_BUCKET) < F.lit(bucket))
+    group = hashed.filter(F.col(_BUCKET) == bucket)
+    order = [_HKEY, key, *tie_cols]
+    if c <= WINDOW_MAX_ROWS:
+        rest = [x for x in group.columns if x not in order and x != _BUCKET and orderable(group, x)]
+        keys = [F.col(x).asc_nulls_first() for x in [*order, *rest]]
+        inside = group.withColumn("_r", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*keys)))
+    else:
+        inside = global_rank(group, order, rank_col="_r")
+    inside = inside.withColumn(flag_col, F.col("_r") <= F.lit(cut - before))
+    return outside.select(*out_cols).unionByName(inside.select(*out_cols))
 
 
 def holdout_split(
@@ -35,11 +100,8 @@ def holdout_split(
     split_col: str = "split",
 ) -> DataFrame:
     """Mark the first ``ceil(test_size * n)`` rows in hash order 'test', the rest 'train'."""
-    ranked = _hash_rank(df, str(seed), key, list(tie_cols), "_r", "_n")
-    cut = F.ceil(_scaled(test_size, "_n"))
-    return ranked.withColumn(
-        split_col, F.when(F.col("_r") <= cut, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_r", "_n")
+    flagged = cut_in_hash_order(df, str(seed), key, list(tie_cols), lambda n: exact_count(test_size, n, "ceil"), "_first")
+    return _named(flagged, split_col, "test", "train")
 
 
 def train_valid_test_split(
@@ -56,16 +118,13 @@ def train_valid_test_split(
     The second cut uses its own hash order (salt ``'<seed>:valid'``) and keeps
     ``round(train_ratio * m)`` rows, rounding halves away from zero.
     """
-    first = _hash_rank(df, str(seed), key, list(tie_cols), "_r1", "_n1")
-    first = first.withColumn("_test", F.col("_r1") <= F.ceil(_scaled(test_size, "_n1"))).drop("_r1", "_n1")
+    first = cut_in_hash_order(df, str(seed), key, list(tie_cols), lambda n: exact_count(test_size, n, "ceil"), "_test")
     test = first.filter(F.col("_test")).drop("_test").withColumn(split_col, F.lit("test"))
     rest = first.filter(~F.col("_test")).drop("_test")
-    second = _hash_rank(rest, f"{seed}:valid", key, list(tie_cols), "_r2", "_n2")
-    keep = F.round(_scaled(train_ratio, "_n2"), 0)
-    second = second.withColumn(
-        split_col, F.when(F.col("_r2") <= keep, F.lit("train")).otherwise(F.lit("valid"))
-    ).drop("_r2", "_n2")
-    return second.unionByName(test)
+    second = cut_in_hash_order(
+        rest, f"{seed}:valid", key, list(tie_cols), lambda m: exact_count(train_ratio, m, "half_up"), "_first"
+    )
+    return _named(second, split_col, "train", "valid").unionByName(test)
 
 
 def ratio_split(
@@ -78,8 +137,9 @@ def ratio_split(
     split_col: str = "split",
 ) -> DataFrame:
     """The first ``round(ratio * n)`` rows in hash order (salt ``seed_text``) get ``first``."""
-    ranked = _hash_rank(df, seed_text, key, [], "_r", "_n")
-    keep = F.round(_scaled(ratio, "_n"), 0)
-    return ranked.withColumn(
-        split_col, F.when(F.col("_r") <= keep, F.lit(first)).otherwise(F.lit(second))
-    ).drop("_r", "_n")
+    flagged = cut_in_hash_order(df, seed_text, key, [], lambda n: exact_count(ratio, n, "half_up"), "_first")
+    return _named(flagged, split_col, first, second)
+
+
+def _named(flagged: DataFrame, split_col: str, first: str, second: str) -> DataFrame:
+    return flagged.withColumn(split_col, F.when(F.col("_first"), F.lit(first)).otherwise(F.lit(second))).drop("_first")
