@@ -52,3 +52,39 @@ def test_restart_scores_each_comment_once(spark, tmp_path):
     by_id = {r["id"]: r for r in rows}
     assert by_id[1]["ingested_at"] == t0 + dt.timedelta(minutes=1)
     assert by_id[2]["ingested_at"] == t0 + dt.timedelta(minutes=2)
+
+
+class _FakeState:
+    """Stands in for the stream's per-key state in a direct call."""
+
+    def __init__(self, exists=False):
+        self.exists = exists
+        self.updates = []
+
+    def update(self, value):
+        self.updates.append(value)
+
+
+def test_first_delivery_across_chunks():
+    import pandas as pd
+
+    from wryspark.streaming.scoring import first_delivery
+
+    t0 = pd.Timestamp("2016-01-01")
+
+    def chunk(rows):
+        return pd.DataFrame(rows, columns=["comment_id", "comment", "created_utc", "ingested_at"])
+
+    chunks = [
+        chunk([(9, "b", t0, t0 + pd.Timedelta(minutes=5)), (9, "a", t0, t0 + pd.Timedelta(minutes=4))]),
+        chunk([]),
+        chunk([(9, "c", t0, t0 + pd.Timedelta(minutes=2)), (9, None, t0, t0 + pd.Timedelta(minutes=2))]),
+        chunk([(9, "a", t0, t0 + pd.Timedelta(minutes=3))]),
+    ]
+    state = _FakeState()
+    out = pd.concat(list(first_delivery((9,), iter(chunks), state)))
+    assert len(out) == 1
+    assert out["comment"].isna().all()  # earliest ingestion; a null text wins the tie
+    assert out["ingested_at"].iloc[0] == t0 + pd.Timedelta(minutes=2)
+    assert state.updates == [(True,)]
+    assert list(first_delivery((9,), iter(chunks), _FakeState(exists=True))) == []

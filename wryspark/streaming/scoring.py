@@ -42,15 +42,29 @@ FIRST_SCHEMA = StructType(
 SEEN_SCHEMA = StructType([StructField("seen", BooleanType())])
 
 
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first delivery among ``rows``: earliest ingestion, then null text, then smallest text."""
+    rows = rows.assign(_has_text=rows["comment"].notna())
+    order = ["ingested_at", "_has_text", "comment"]
+    return rows.sort_values(order, na_position="first", kind="stable").iloc[:1].drop(columns="_has_text")
+
+
 def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a comment's first delivery once; remember that it was seen."""
+    """Emit a comment's first delivery once; remember that it was seen.
+
+    The deliveries arrive in Arrow chunks; only the best row so far is kept
+    between chunks, so a comment delivered very many times in one
+    micro-batch needs no more memory than one chunk.
+    """
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
+    first = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        first = _earliest(chunk if first is None else pd.concat([first, chunk], ignore_index=True))
+    if first is None:
         return
-    rows = rows.assign(_has_text=rows["comment"].notna())
-    first = rows.sort_values(["ingested_at", "_has_text", "comment"], na_position="first", kind="stable").iloc[:1]
     state.update((True,))
     yield pd.DataFrame(
         {
