@@ -117,3 +117,39 @@ def test_tsv_round_trip_of_odd_texts(spark, tmp_path):
     write_tsv(df, str(tmp_path / "t"))
     back = read_tsv(spark, str(tmp_path / "t"), "id long, comment string").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])
+
+
+def test_carried_columns_pass_through_scoring_unchanged(spark):
+    import datetime as dt
+
+    t = dt.datetime(2016, 2, 29, 23, 59, 59, 123456)
+    df = spark.createDataFrame(
+        [(1, ["a", "b", "c"], t, "x"), (2, [], None, None), (3, ["c", "c", "a", "b", "a"], t, "y\ttab")],
+        "id long, tokens array<string>, at timestamp, note string",
+    )
+    got = score_tokens(df, _one_dim_weights("cnn"), "cnn", carry=("at", "note"))
+    assert got.columns == ["id", "at", "note", "logit", "probability", "label"]
+    assert sorted((r["id"], r["at"], r["note"]) for r in got.collect()) == sorted(
+        (r["id"], r["at"], r["note"]) for r in df.collect()
+    )
+
+
+def test_cnn_accuracy_by_subreddit_adds_up_to_the_test_evaluation(spark, sf001):
+    from wryspark.plans.scoring import cnn_accuracy_by_subreddit, cnn_holdout_evaluation
+
+    per_forum = cnn_accuracy_by_subreddit(spark, sf001).collect()
+    whole = cnn_holdout_evaluation(spark, sf001).first()
+    assert sum(r["n_test"] for r in per_forum) == whole["n_rows"]
+    assert sum(r["n_correct"] for r in per_forum) == round(whole["accuracy"] * whole["n_rows"])
+    for r in per_forum:
+        assert r["accuracy"] == pytest.approx(r["n_correct"] / r["n_test"])
+
+
+def test_stream_lstm_scoring_equals_batch_scoring(spark, sf001, tmp_path):
+    from wryspark.plans.scoring import lstm_scores
+    from wryspark.streaming.scoring import stream_lstm_scoring
+
+    streamed = stream_lstm_scoring(spark, sf001, out_dir=str(tmp_path / "out")).select("id", "logit", "label")
+    batch = lstm_scores(spark, sf001).select("id", "logit", "label")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0

@@ -130,12 +130,14 @@ def score_tokens(
     key: str = "id",
     tokens: str = "tokens",
     max_tokens_per_chunk: int = 200_000,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(key, logit, probability, label) for every row of ``df``.
+    """(key, *carry, logit, probability, label) for every row of ``df``.
 
     The weights are broadcast once. Batches are cut further so no chunk
     holds more than ``max_tokens_per_chunk`` tokens, which bounds memory for
-    very long texts.
+    very long texts. ``carry`` columns pass through unchanged, so callers
+    need no join back to their rows.
     """
     if kind not in ("cnn", "lstm"):
         raise ValueError("kind must be 'cnn' or 'lstm'")
@@ -146,6 +148,7 @@ def score_tokens(
     out_schema = StructType(
         [
             StructField(key, key_field.dataType),
+            *[df.schema[c] for c in carry],
             StructField("logit", DoubleType()),
             StructField("probability", DoubleType()),
             StructField("label", IntegerType()),
@@ -167,9 +170,10 @@ def score_tokens(
                 ids, lengths = _token_ids(part[tokens], index)
                 z = cnn_logits(ids, lengths, w) if kind == "cnn" else lstm_logits(ids, lengths, w)
                 p = 1.0 / (1.0 + np.exp(-z))
-                yield pd.DataFrame(
-                    {key: part[key].to_numpy(), "logit": z, "probability": p, "label": (p > 0.5).astype(np.int32)}
-                )
+                out = {key: part[key].to_numpy()}
+                out.update({c: part[c].to_numpy() for c in carry})
+                out.update({"logit": z, "probability": p, "label": (p > 0.5).astype(np.int32)})
+                yield pd.DataFrame(out)
                 start = stop
 
-    return df.select(key, tokens).mapInPandas(score, out_schema)
+    return df.select(key, *carry, tokens).mapInPandas(score, out_schema)

@@ -28,9 +28,11 @@ def restore(spark: SparkSession, data_dir: str, kind: str) -> Weights:
     return load_weights(read_checkpoints(spark, data_dir), kind)
 
 
-def score_rows(df: DataFrame, weights: Weights, kind: str, key: str, text: str = "comment") -> DataFrame:
-    docs = df.select(key, model_tokens(text, kind).alias("tokens"))
-    return score_tokens(docs, weights, kind, key=key)
+def score_rows(
+    df: DataFrame, weights: Weights, kind: str, key: str, text: str = "comment", carry: tuple[str, ...] = ()
+) -> DataFrame:
+    docs = df.select(key, *carry, model_tokens(text, kind).alias("tokens"))
+    return score_tokens(docs, weights, kind, key=key, carry=carry)
 
 
 def _scores(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -64,10 +66,13 @@ def lstm_checkpoint_submission(spark: SparkSession, data_dir: str, out_dir: str
     return _checkpoint_submission(spark, data_dir, "lstm", out_dir)
 
 
-def _scored_part(spark: SparkSession, data_dir: str, kind: str, part: str) -> DataFrame:
+def _scored_part(spark: SparkSession, data_dir: str, kind: str, part: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(row_key, label, comment_id, comment, *extra, logit) for the rows of one split part."""
     rows = row_keyed(three_way_parts(spark, data_dir).filter(F.col("split") == part))
-    scores = score_rows(rows, restore(spark, data_dir, kind), kind, key="row_key")
-    return rows.select("row_key", "label", "comment_id", "comment").join(scores.select("row_key", "logit"), "row_key")
+    rows = rows.withColumnRenamed("label", "_target")
+    carry = ("_target", "comment_id", "comment", *extra)
+    scores = score_rows(rows, restore(spark, data_dir, kind), kind, key="row_key", carry=carry)
+    return scores.select("row_key", F.col("_target").alias("label"), "comment_id", "comment", *extra, "logit")
 
 
 def row_metrics(scored: DataFrame) -> DataFrame:
@@ -89,6 +94,25 @@ def lstm_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_metrics(_scored_part(spark, data_dir, "lstm", "test"))
 
 
+def cnn_accuracy_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and mean log loss of the saved CNN on the test part, per forum.
+
+    Shows whether the model's errors concentrate in a few subreddits, next to
+    the same breakdown for naive Bayes.
+    """
+    scored = _scored_part(spark, data_dir, "cnn", "test", extra=("subreddit",))
+    correct = correct_col("logit", "label")
+    return (
+        scored.groupBy("subreddit")
+        .agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.sum(correct).cast("long").alias("n_correct"),
+            F.avg(log_loss_col("logit", "label")).alias("loss"),
+        )
+        .withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
+    )
+
+
 def batch_mean_metrics(scored: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Unweighted mean over batches of per-batch loss and accuracy."""
     per_batch = scored.groupBy(batch_col).agg(

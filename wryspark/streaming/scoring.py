@@ -151,18 +151,29 @@ def stream_nb_scoring(
     return read_scores(spark, out, "id bigint, label int, created_utc timestamp, ingested_at timestamp")
 
 
-def stream_cnn_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint_dir: str | None = None
+def _stream_saved_model(
+    spark: SparkSession, data_dir: str, kind: str, out_dir: str | None, checkpoint_dir: str | None
 ) -> DataFrame:
-    """Score arriving comments with the saved CNN; (id, logit, probability, label, ingested_at)."""
-    weights = restore(spark, data_dir, "cnn")
+    weights = restore(spark, data_dir, kind)
 
     def score(batch: DataFrame) -> DataFrame:
-        scores = score_rows(batch, weights, "cnn", key="id")
-        return scores.join(batch.select("id", "ingested_at"), "id").select(
-            "id", "logit", "probability", "label", "ingested_at"
-        )
+        scores = score_rows(batch, weights, kind, key="id", carry=("ingested_at",))
+        return scores.select("id", "logit", "probability", "label", "ingested_at")
 
-    out, ckpt = _paths(spark, "stream_cnn_scoring", out_dir, checkpoint_dir)
+    out, ckpt = _paths(spark, f"stream_{kind}_scoring", out_dir, checkpoint_dir)
     run_scoring_stream(spark, (data_dir, "unlabeled_comments.parquet"), score, out, ckpt)
     return read_scores(spark, out, "id bigint, logit double, probability double, label int, ingested_at timestamp")
+
+
+def stream_cnn_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Score arriving comments with the saved CNN; (id, logit, probability, label, ingested_at)."""
+    return _stream_saved_model(spark, data_dir, "cnn", out_dir, checkpoint_dir)
+
+
+def stream_lstm_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Score arriving comments with the saved LSTM; (id, logit, probability, label, ingested_at)."""
+    return _stream_saved_model(spark, data_dir, "lstm", out_dir, checkpoint_dir)
