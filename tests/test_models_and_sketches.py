@@ -153,3 +153,24 @@ def test_stream_lstm_scoring_equals_batch_scoring(spark, sf001, tmp_path):
     batch = lstm_scores(spark, sf001).select("id", "logit", "label")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["cnn", "lstm"])
+def test_joined_embedding_scores_equal_broadcast_scores(spark, sf001, kind):
+    from wryspark.plans.common import unlabeled
+    from wryspark.plans.scoring import score_rows
+    from wryspark.sources.checkpoints import load_weights, read_checkpoints
+
+    ckpt = read_checkpoints(spark, sf001)
+    small = load_weights(ckpt, kind)
+    large = load_weights(ckpt, kind, max_broadcast_rows=0)
+    assert small.embedding_table is None and "embedding" in small.tensors
+    assert large.embedding_table is not None and "embedding" not in large.tensors
+    assert np.allclose(large.unknown_vector, small.tensors["embedding"][0])
+    docs = unlabeled(spark, sf001)
+    a = {r["id"]: r for r in score_rows(docs, small, kind, key="id").collect()}
+    b = {r["id"]: r for r in score_rows(docs, large, kind, key="id").collect()}
+    assert a.keys() == b.keys() and len(a) == docs.count()
+    for i, row in a.items():
+        assert math.isclose(row["logit"], b[i]["logit"], rel_tol=1e-9, abs_tol=1e-9)
+        assert row["label"] == b[i]["label"]

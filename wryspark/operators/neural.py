@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from wryspark.session import ship_package
@@ -41,9 +42,12 @@ def _token_ids(tokens: pd.Series, index: pd.Index) -> tuple[np.ndarray, np.ndarr
 
 def cnn_logits(ids: np.ndarray, lengths: np.ndarray, w: Weights, widths=CNN_WIDTHS) -> np.ndarray:
     """Logits for rows whose concatenated embedding ids are ``ids``."""
-    emb = w.tensors["embedding"]
-    dim = emb.shape[1]
-    x = emb[ids]
+    return cnn_from_vectors(w.tensors["embedding"][ids], lengths, w, widths)
+
+
+def cnn_from_vectors(x: np.ndarray, lengths: np.ndarray, w: Weights, widths=CNN_WIDTHS) -> np.ndarray:
+    """Logits for rows whose concatenated token vectors are the rows of ``x``."""
+    dim = x.shape[1]
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
     pooled = []
     for width in widths:
@@ -104,7 +108,11 @@ def _lstm_final(x: np.ndarray, lengths: np.ndarray, w_ih, w_hh, bias, reverse: b
 
 def lstm_logits(ids: np.ndarray, lengths: np.ndarray, w: Weights) -> np.ndarray:
     """Logits of a one-layer bidirectional LSTM over each row's embeddings."""
-    x = w.tensors["embedding"][ids]
+    return lstm_from_vectors(w.tensors["embedding"][ids], lengths, w)
+
+
+def lstm_from_vectors(x: np.ndarray, lengths: np.ndarray, w: Weights) -> np.ndarray:
+    """Logits of the bidirectional LSTM for rows whose concatenated token vectors are ``x``."""
     finals = []
     for name, reverse in (("fwd", False), ("bwd", True)):
         finals.append(
@@ -123,6 +131,38 @@ def lstm_logits(ids: np.ndarray, lengths: np.ndarray, w: Weights) -> np.ndarray:
     return feats @ out_w + out_b
 
 
+def _chunks(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
+    """Consecutive (start, stop) row ranges holding at most ``budget`` tokens (one row at least)."""
+    start = 0
+    while start < len(sizes):
+        stop, used = start, 0
+        while stop < len(sizes) and (stop == start or used + sizes[stop] <= budget):
+            used += sizes[stop]
+            stop += 1
+        yield start, stop
+        start = stop
+
+
+def _output_schema(df: DataFrame, key: str, carry: tuple[str, ...]) -> StructType:
+    return StructType(
+        [
+            StructField(key, df.schema[key].dataType),
+            *[df.schema[c] for c in carry],
+            StructField("logit", DoubleType()),
+            StructField("probability", DoubleType()),
+            StructField("label", IntegerType()),
+        ]
+    )
+
+
+def _result(part: pd.DataFrame, key: str, carry: tuple[str, ...], z: np.ndarray) -> pd.DataFrame:
+    p = 1.0 / (1.0 + np.exp(-z))
+    out = {key: part[key].to_numpy()}
+    out.update({c: part[c].to_numpy() for c in carry})
+    out.update({"logit": z, "probability": p, "label": (p > 0.5).astype(np.int32)})
+    return pd.DataFrame(out)
+
+
 def score_tokens(
     df: DataFrame,
     weights: Weights,
@@ -134,46 +174,69 @@ def score_tokens(
 ) -> DataFrame:
     """(key, *carry, logit, probability, label) for every row of ``df``.
 
-    The weights are broadcast once. Batches are cut further so no chunk
-    holds more than ``max_tokens_per_chunk`` tokens, which bounds memory for
-    very long texts. ``carry`` columns pass through unchanged, so callers
-    need no join back to their rows.
+    ``key`` identifies a row. With a small embedding the whole model is
+    broadcast once and tokens are looked up in the worker. With a large one
+    (``weights.embedding_table``) each token's vector comes from a shuffle
+    join on the token, AQE splitting the partition of a very frequent token,
+    and only the dense weights are broadcast. Batches are cut further so no
+    chunk holds more than ``max_tokens_per_chunk`` tokens, which bounds
+    memory for very long texts. ``carry`` columns pass through unchanged, so
+    callers need no join back to their rows.
     """
     if kind not in ("cnn", "lstm"):
         raise ValueError("kind must be 'cnn' or 'lstm'")
+    if weights.embedding_table is not None:
+        return _score_joined(df, weights, kind, key, tokens, max_tokens_per_chunk, carry)
     spark = df.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(weights)
-    key_field = df.schema[key]
-    out_schema = StructType(
-        [
-            StructField(key, key_field.dataType),
-            *[df.schema[c] for c in carry],
-            StructField("logit", DoubleType()),
-            StructField("probability", DoubleType()),
-            StructField("label", IntegerType()),
-        ]
-    )
+    logits = cnn_logits if kind == "cnn" else lstm_logits
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = shared.value
         index = pd.Index(w.tokens)
         for batch in batches:
             sizes = batch[tokens].map(lambda t: 0 if t is None else len(t)).to_numpy()
-            start = 0
-            while start < len(batch):
-                stop, budget = start, 0
-                while stop < len(batch) and (stop == start or budget + sizes[stop] <= max_tokens_per_chunk):
-                    budget += sizes[stop]
-                    stop += 1
+            for start, stop in _chunks(sizes, max_tokens_per_chunk):
                 part = batch.iloc[start:stop]
                 ids, lengths = _token_ids(part[tokens], index)
-                z = cnn_logits(ids, lengths, w) if kind == "cnn" else lstm_logits(ids, lengths, w)
-                p = 1.0 / (1.0 + np.exp(-z))
-                out = {key: part[key].to_numpy()}
-                out.update({c: part[c].to_numpy() for c in carry})
-                out.update({"logit": z, "probability": p, "label": (p > 0.5).astype(np.int32)})
-                yield pd.DataFrame(out)
-                start = stop
-
-    return df.select(key, *carry, tokens).mapInPandas(score, out_schema)
+                yield _result(part, key, carry, logits(ids, lengths, w))
+
+    return df.select(key, *carry, tokens).mapInPandas(score, _output_schema(df, key, carry))
+
+
+def _score_joined(
+    df: DataFrame,
+    weights: Weights,
+    kind: str,
+    key: str,
+    tokens: str,
+    max_tokens_per_chunk: int,
+    carry: tuple[str, ...],
+) -> DataFrame:
+    """Scoring for an embedding too large to broadcast: vectors join each token."""
+    spark = df.sparkSession
+    ship_package(spark)
+    unknown = weights.unknown_vector
+    dim = len(unknown)
+    shared = spark.sparkContext.broadcast(weights.dense())
+    exploded = df.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
+    joined = exploded.join(weights.embedding_table, on="token", how="left")
+    fallback = F.array(*[F.lit(float(v)) for v in unknown]).cast("array<float>")
+    vector = F.when(F.col("pos").isNotNull(), F.coalesce(F.col("vector"), fallback))
+    grouped = joined.groupBy(key, *carry).agg(F.collect_list(F.struct("pos", vector.alias("vector"))).alias("_c"))
+    present = F.filter(F.col("_c"), lambda s: s["pos"].isNotNull())
+    flat = grouped.select(key, *carry, F.flatten(F.transform(F.array_sort(present), lambda s: s["vector"])).alias("_x"))
+    logits = cnn_from_vectors if kind == "cnn" else lstm_from_vectors
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        w = shared.value
+        for batch in batches:
+            sizes = batch["_x"].map(lambda a: 0 if a is None else len(a) // dim).to_numpy()
+            for start, stop in _chunks(sizes, max_tokens_per_chunk):
+                part = batch.iloc[start:stop]
+                arrays = [np.asarray(a, dtype=np.float64) for a in part["_x"] if a is not None and len(a)]
+                x = np.concatenate(arrays).reshape(-1, dim) if arrays else np.zeros((0, dim))
+                yield _result(part, key, carry, logits(x, sizes[start:stop].astype(np.int64), w))
+
+    return flat.mapInPandas(score, _output_schema(df, key, carry))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,13 @@ CHECKPOINT_SCHEMA = StructType(
     ]
 )
 
-# A model's weights must fit in one worker to score; refuse larger tables.
-MAX_MODEL_ROWS = 5_000_000
+# Dense tensors (filters, gates, output) are sized by the architecture, not the
+# data, and travel to every worker; refuse a table whose dense part is larger.
+MAX_DENSE_ROWS = 200_000
+# An embedding table up to this many rows (about 100 MB of 100-float rows) is
+# broadcast with the dense weights; a larger one stays a table that scoring
+# joins token by token.
+EMBEDDING_BROADCAST_ROWS = 250_000
 
 
 def read_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +93,31 @@ def tensor_report(ckpt: DataFrame) -> DataFrame:
 
 @dataclass
 class Weights:
-    """A restored model: named tensors plus the embedding vocabulary."""
+    """A restored model: named tensors plus the embedding vocabulary.
+
+    A small embedding is held in ``tensors["embedding"]`` with its tokens in
+    ``tokens``. A large one stays in Spark as ``embedding_table`` (token,
+    vector), with the '<unk>' row in ``unknown_vector`` for tokens it lacks.
+    """
 
     model: str
     epoch: int
     tensors: dict[str, np.ndarray] = field(default_factory=dict)
     tokens: list[str] = field(default_factory=list)
+    embedding_table: DataFrame | None = None
+    unknown_vector: np.ndarray | None = None
 
+    def dense(self) -> "Weights":
+        """This model without its embedding table, small enough to broadcast."""
+        return replace(self, embedding_table=None)
 
-def load_weights(ckpt: DataFrame, model: str) -> Weights:
+
+def load_weights(ckpt: DataFrame, model: str, max_broadcast_rows: int = EMBEDDING_BROADCAST_ROWS) -> Weights:
     """Restore one model's tensors after checking every shape.
 
-    The rows are few (a model must fit in one worker to be scored), and the
-    count is checked before they leave Spark.
+    Only the dense tensors (bounded by the architecture, checked before they
+    leave Spark) and an embedding within ``max_broadcast_rows`` come to the
+    driver; a larger embedding stays a table.
     """
     rows_df = ckpt.filter(F.col("model") == model)
     report = tensor_report(rows_df).collect()
@@ -109,17 +126,29 @@ def load_weights(ckpt: DataFrame, model: str) -> Weights:
     bad = [r["tensor"] for r in report if not r["valid"]]
     if bad:
         raise ValueError(f"checkpoint {model!r} has malformed tensors: {sorted(bad)}")
-    total = sum(r["n_rows"] for r in report)
-    if total > MAX_MODEL_ROWS:
-        raise ValueError(f"checkpoint {model!r} has {total} rows; too large to score in one worker")
-    rows = rows_df.select("tensor", "row_idx", "token", "weights").collect()
+    dense_rows = sum(r["n_rows"] for r in report if r["tensor"] != "embedding")
+    if dense_rows > MAX_DENSE_ROWS:
+        raise ValueError(f"checkpoint {model!r} has {dense_rows} dense rows; too large to send to every worker")
+    embedding_rows = sum(r["n_rows"] for r in report if r["tensor"] == "embedding")
+    collected = rows_df if embedding_rows <= max_broadcast_rows else rows_df.filter(
+        (F.col("tensor") != "embedding") | (F.col("row_idx") == 0)
+    )
+    rows = collected.select("tensor", "row_idx", "token", "weights").collect()
     by_tensor: dict[str, list] = {}
     for r in rows:
         by_tensor.setdefault(r["tensor"], []).append(r)
     weights = Weights(model=model, epoch=report[0]["epoch"])
     for name, items in by_tensor.items():
         items.sort(key=lambda r: r["row_idx"])
-        weights.tensors[name] = np.array([list(r["weights"]) for r in items], dtype=np.float64)
-        if name == "embedding":
+        values = np.array([list(r["weights"]) for r in items], dtype=np.float64)
+        if name != "embedding":
+            weights.tensors[name] = values
+        elif embedding_rows <= max_broadcast_rows:
+            weights.tensors[name] = values
             weights.tokens = [r["token"] for r in items]
+        else:
+            weights.unknown_vector = values[0]
+            weights.embedding_table = rows_df.filter(F.col("tensor") == "embedding").select(
+                "token", F.col("weights").alias("vector")
+            )
     return weights
