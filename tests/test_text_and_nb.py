@@ -121,3 +121,25 @@ def test_naive_bayes_fixture(spark, labelled):
         assert scored[i]["score0"] == pytest.approx(s0, abs=1e-6)
         assert scored[i]["score1"] == pytest.approx(s1, abs=1e-6)
         assert scored[i]["prediction"] == label
+
+
+def test_joined_stop_word_removal_equals_literal_removal(spark, sf001, odd_dir):
+    from wryspark.operators.encode import drop_listed_tokens
+    from wryspark.plans.common import labeled, unlabeled, with_word_tokens
+    from wryspark.sources.stop_words import load_stop_words
+
+    for data_dir in (sf001, odd_dir):
+        listed = load_stop_words(spark, data_dir)
+        table = load_stop_words(spark, data_dir, max_literal=0)
+        assert isinstance(listed, list) and not isinstance(table, list)
+        for rows in (labeled(spark, data_dir), unlabeled(spark, data_dir)):
+            a = with_word_tokens(rows, listed)
+            b = with_word_tokens(rows, table)
+            assert b.columns == a.columns
+            assert sorted(map(repr, b.collect())) == sorted(map(repr, a.collect()))
+    df = spark.createDataFrame(
+        [(1, ["The", "the", "joy", "the"]), (2, None), (3, []), (4, ["the"])], "id int, tokens array<string>"
+    )
+    words = spark.createDataFrame([("the",), ("the",)], "word string")
+    got = {r["id"]: r["tokens"] for r in drop_listed_tokens(df, words).collect()}
+    assert got == {1: ["The", "joy"], 2: None, 3: [], 4: []}

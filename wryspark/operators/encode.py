@@ -92,3 +92,30 @@ def embed_sequences(
         F.collect_list(F.struct("pos", F.col("vector").alias("vector"))).alias("_c")
     )
     return grouped.select(key, *carry, _ordered_values("_c", "vector").alias("embedded"))
+
+
+def drop_listed_tokens(df: DataFrame, words: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """``df`` with tokens found in ``words`` (one column ``word``) removed, order and repeats kept.
+
+    The join form of ``functions.text.remove_words`` for a word list too long
+    to travel as a literal. Each row is exploded by position, the tokens are
+    flagged by a checked lookup join and the row is rebuilt by one regroup
+    that carries its other columns along, so no join back is needed. A null
+    token list stays null.
+    """
+    others = [c for c in df.columns if c != tokens]
+    keyed = df.select(
+        F.monotonically_increasing_id().alias("_row"),
+        F.struct(*others).alias("_cols"),
+        F.col(tokens).isNull().alias("_null"),
+        tokens,
+    )
+    exploded = keyed.select("_row", "_cols", "_null", F.posexplode_outer(tokens).alias("pos", "_tok"))
+    listed = words.select(F.col("word").alias("_tok")).distinct().withColumn("_listed", F.lit(True))
+    flagged = lookup_join(exploded, listed, on="_tok", how="left")
+    kept = F.when(F.col("_listed").isNull(), F.struct("pos", F.col("_tok").alias("token")))
+    grouped = flagged.groupBy("_row").agg(
+        F.first("_cols").alias("_cols"), F.first("_null").alias("_null"), F.collect_list(kept).alias("_c")
+    )
+    rebuilt = F.when(~F.col("_null"), _ordered_values("_c", "token"))
+    return grouped.select(*[F.col(f"_cols.{c}").alias(c) for c in others], rebuilt.alias(tokens)).select(*df.columns)

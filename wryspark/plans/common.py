@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wryspark.functions.text import fill_missing_text, remove_words, word_tokens
+from wryspark.operators.encode import drop_listed_tokens
 from wryspark.operators.splits import holdout_split, train_valid_test_split
 from wryspark.session import checkpoint_root
 from wryspark.sources.comments import (
@@ -37,14 +38,19 @@ def unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlabeled_rows(read_unlabeled_comments(spark, data_dir))
 
 
-def with_word_tokens(df: DataFrame, stop_words: list[str] | None = None, text: str = "comment") -> DataFrame:
+def with_word_tokens(
+    df: DataFrame, stop_words: list[str] | DataFrame | None = None, text: str = "comment"
+) -> DataFrame:
+    """Add word ``tokens``; stop words (a short list or a table) are dropped."""
+    if isinstance(stop_words, DataFrame):
+        return drop_listed_tokens(df.withColumn("tokens", word_tokens(text)), stop_words)
     tokens = word_tokens(text)
     if stop_words:
         tokens = remove_words(tokens, stop_words)
     return df.withColumn("tokens", tokens)
 
 
-def stop_words_or_none(spark: SparkSession, data_dir: str, use: bool) -> list[str] | None:
+def stop_words_or_none(spark: SparkSession, data_dir: str, use: bool) -> list[str] | DataFrame | None:
     return load_stop_words(spark, data_dir) if use else None
 
 

@@ -14,6 +14,7 @@ from wryspark.functions.text import (
     whitespace_tokens as ws,
     word_tokens as words,
 )
+from wryspark.operators.encode import drop_listed_tokens
 from wryspark.sources.comments import read_labeled_comments
 from wryspark.sources.stop_words import load_stop_words
 
@@ -46,6 +47,8 @@ def lowercase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_filtered_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word tokens without stop words (case-sensitive), order and repeats kept."""
     stop = load_stop_words(spark, data_dir)
+    if isinstance(stop, DataFrame):
+        return drop_listed_tokens(_per_row(spark, data_dir, words("comment")), stop)
     return _per_row(spark, data_dir, remove_words(words("comment"), stop))
 
 

@@ -11,7 +11,8 @@ from wryspark.sources.comments import table_path
 
 STOP_WORDS_SCHEMA = StructType([StructField("word", StringType())])
 
-# A stop list is a parameter, not data: refuse anything that is not small.
+# A stop list up to this size travels inside the plan as a literal array; a
+# longer one is applied with a join.
 MAX_STOP_WORDS = 10_000
 
 
@@ -25,14 +26,17 @@ def stop_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(strip_space(F.col("word")).alias("word")).filter(F.col("word").isNotNull()).distinct()
 
 
-def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def load_stop_words(
+    spark: SparkSession, data_dir: str, max_literal: int = MAX_STOP_WORDS
+) -> list[str] | DataFrame:
     """Distinct, stripped stop words, compared case-sensitively later.
 
-    The list is checked to be small before it leaves Spark, because it
-    travels inside the plan as a literal.
+    A list of at most ``max_literal`` words comes back sorted, to travel in
+    the plan as a literal; its size is checked before it leaves Spark. A
+    longer list comes back as its table (column ``word``) for a join.
     """
     table = stop_word_table(spark, data_dir)
-    rows = table.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list has more than {MAX_STOP_WORDS} words; filter it with a join instead")
+    rows = table.limit(max_literal + 1).collect()
+    if len(rows) > max_literal:
+        return table
     return sorted(r["word"] for r in rows)
