@@ -29,7 +29,9 @@ def _holdout_predictions(
 ) -> tuple[DataFrame, NaiveBayesModel, int]:
     """Score the 25% holdout; returns (predictions, model, n_train)."""
     words = stop_words_or_none(spark, data_dir, stop_words)
-    parts = with_word_tokens(holdout_parts(spark, data_dir), words)
+    # Tokenized once and written: the vocabulary, the fit and the scoring all read these rows.
+    tokenized = with_word_tokens(holdout_parts(spark, data_dir), words)
+    parts = materialize(tokenized.select("split", "label", "subreddit", "tokens"))
     train = parts.filter(F.col("split") == "train")
     if vocab_scope == "all":
         vocab_rows = parts
