@@ -2,10 +2,10 @@
 
 Equal sets are one node from the start, so copies cost nothing further. For the others:
 
-1. Index lists by position. Two sets above the threshold differ in at most D shingles, so
-   when both are cut into D + 1 ranges of hash values, at least one range is equal in both.
-   A list holds the sets that agree in one range; lists of other ranges and of unreachable
-   sizes are skipped without being read.
+1. Index lists by position. In a common order of shingles, rare ones first, two linked sets
+   share one of their first shingles; a list holds the sets that have its shingle at such a
+   position. Later positions are never listed. Lists are sorted by set size, and broken
+   where the step to the next size is too large for a link.
 2. Sets that meet in a list are gathered into candidate clusters. Only sets with such a
    partner travel, once per task that read them; everything else stays where it lies.
 3. A cluster is joined exactly. One set's overlaps with all others are counted from posting
@@ -32,6 +32,8 @@ from wryspark.llm.texts import map_texts, read_table
 from wryspark.session import checkpoint_root, ship_package
 
 _FILTER_BITS = 24
+_COUNT_BITS = 24
+_COUNT_CHUNK = 1 << 16
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -53,38 +55,11 @@ def node_of(own: np.ndarray) -> int:
     return int(hashing.mix(np.array([hashing.mix(own).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0])
 
 
-class SizeClasses:
-    """Classes of set sizes such that linked sets lie in the same or neighbouring classes."""
-
-    def __init__(self, percent: int, largest: int = 1 << 40) -> None:
-        self.percent = percent
-        starts = [1, 2]
-        while starts[-1] < largest:
-            starts.append(max(starts[-1] + 1, (starts[-1] - 1) * 100 // percent + 1))
-        self.starts = np.array(starts)
-
-    def ranges(self, size: int) -> list[tuple[int, int]]:
-        """(class, number of ranges) under which a set of this size is listed."""
-        own = int(np.searchsorted(self.starts, size, "right")) - 1
-        found = []
-        for level in (own, own + 1):
-            top = int(self.starts[level + 1]) - 1
-            differ = 2 * top * (100 - self.percent) // (100 + self.percent)
-            if differ:
-                found.append((level, differ + 1))
-        return found
-
-
-def signatures(own: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """The keys of the lists that a set stands in: one for each range of hash values."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(own))])
-    keys = []
-    for level, parts in classes.ranges(len(own)):
-        edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)).astype(np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(level << 40)
-        keys.append(hashing.mix(hashing.mix(place + np.uint64(1)) + sums[cuts[1:]] - sums[cuts[:-1]]))
-    return np.concatenate(keys) if keys else own[:0]
+def first_shingles(own: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, one of which any set linked with it has to share."""
+    n = len(own) - -(-len(own) * percent // 100) + 1
+    order = np.argsort(frequency[own >> np.uint64(64 - _COUNT_BITS)], kind="stable")
+    return own[order[:n]]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -142,41 +117,80 @@ def _nodes(docs: DataFrame, text: str, carry: list[str], width: int) -> DataFram
     return map_texts(docs, text, score, [StructField("size", LongType()), StructField("node", LongType())], carry)
 
 
+def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
+    """For each slot of hash values, how many shingles of all texts fall in it (up to 255).
+
+    Every task counts all its shingles in a table of fixed size, and the tables are summed in
+    chunks. The order of shingles follows from the sums; any common order gives right joins,
+    a better one fewer chance meetings.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _COUNT_BITS, np.uint16)
+        for batch in batches:
+            for _, data, offsets in hashing.pieces(batch.column(0)):
+                found = hashing.shingles(hashing.words(data, offsets)[0], width)
+                np.add.at(counts, found >> np.uint64(64 - _COUNT_BITS), 1)
+                if len(found) > 1 << 15:
+                    np.minimum(counts, 1 << 15, out=counts)
+        chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, _COUNT_CHUNK)
+        used = np.flatnonzero(chunks.any(1))
+        for at in np.array_split(used, max(1, len(used) // 64)):
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array([chunks[i].tobytes() for i in at], pa.binary())], names=["chunk", "counts"])
+
+    def add(group: pa.Table) -> pa.Table:
+        total = np.zeros(_COUNT_CHUNK, np.int64)
+        for counts in group.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
+        return pa.table({"chunk": group.column("chunk")[:1], "counts": pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())})
+
+    schema = "chunk int, counts binary"
+    rows = texts.mapInArrow(run, schema).groupBy("chunk").applyInArrow(add, schema).collect()
+    table = np.zeros((1 << _COUNT_BITS) // _COUNT_CHUNK * _COUNT_CHUNK, np.uint8).reshape(-1, _COUNT_CHUNK)
+    for row in rows:
+        table[row["chunk"]] = np.frombuffer(row["counts"], np.uint8)
+    return table.reshape(-1)
+
+
 def _candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges between sets that meet in an index list: each to the first of its list."""
+    frequency = _frequencies(texts, width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, seen = SizeClasses(percent), set()
+        seen = set()
         for batch in batches:
             for _, data, offsets in hashing.pieces(batch.column(0)):
-                keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                keys, nodes, sizes = [np.zeros(0, np.uint64)], [], []
                 for own in shingle_sets(data, offsets, width):
                     node = node_of(own)
                     if not len(own) or node in seen:
                         continue
                     seen.add(node)
-                    keys.append(signatures(own, classes))
-                    nodes.append(np.full(len(keys[-1]), node))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
+                    keys.append(first_shingles(own, frequency, percent))
+                    nodes.append(node)
+                    sizes.append(len(own))
+                n = [len(k) for k in keys[1:]]
+                columns = [np.concatenate(keys).view(np.int64), np.repeat(np.array(sizes, np.int32), n), np.repeat(np.array(nodes, np.int64), n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "size", "node"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_first = None, None
+        last_key, last_size, last_first = None, 0, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            new = np.ones(len(key), bool)
-            new[1:] = key[1:] != key[:-1]
-            new[0] = key[0] != last_key
-            starts = np.where(new, np.arange(len(key)), -1)
-            at = np.maximum.accumulate(starts)
-            first = np.where(at >= 0, node[at], last_first if last_first is not None else 0)
-            last_key, last_first = key[-1], first[-1]
+            key, size, node = (c.to_numpy().astype(np.int64) for c in batch.columns)
+            before = np.concatenate([[last_size], size[:-1]])
+            new = before * 100 < percent * size
+            new[1:] |= key[1:] != key[:-1]
+            new[0] |= last_key is None or key[0] != last_key
+            at = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
+            first = np.where(at >= 0, node[at], last_first)
+            last_key, last_size, last_first = key[-1], size[-1], first[-1]
             apart = first != node
             pairs = np.unique(np.stack([node[apart], first[apart]], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    lists = texts.mapInArrow(index, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
+    lists = texts.mapInArrow(index, "key long, size int, node long").repartition("key").sortWithinPartitions("key", "size", "node")
     return lists.mapInArrow(meet, "a long, b long")
 
 
@@ -280,4 +294,4 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     keyed = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"), docs["text"].alias("text"), rank.alias("rank"))
     groups = similar_groups(keyed, carry=["rank"], order_by="rank", width=width, percent=percent)
     stay = groups.where("size = 0 or row.rank = first").select("row.rank").distinct()
-    return keyed.join(stay, "rank").dropDuplicates(["rank"]).select("doc.*")
+    return keyed.select("rank", "doc").join(stay, "rank").dropDuplicates(["rank"]).select("doc.*")
