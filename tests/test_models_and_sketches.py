@@ -151,8 +151,28 @@ def test_stream_lstm_scoring_equals_batch_scoring(spark, sf001, tmp_path):
 
     streamed = stream_lstm_scoring(spark, sf001, out_dir=str(tmp_path / "out")).select("id", "logit", "label")
     batch = lstm_scores(spark, sf001).select("id", "logit", "label")
-    assert streamed.count() == batch.count()
-    assert streamed.exceptAll(batch).count() == 0
+    a, b = ({r["id"]: r for r in df.collect()} for df in (streamed, batch))
+    assert a.keys() == b.keys()
+    for i, row in a.items():
+        # Sums are taken over other groups of comments, which may change the last digits.
+        assert math.isclose(row["logit"], b[i]["logit"], rel_tol=1e-9, abs_tol=1e-9)
+        assert row["label"] == b[i]["label"]
+
+
+def test_checkpoint_with_unnamed_embedding_rows_scores(spark, odd_dir):
+    """An embedding row without a token is no word's vector; the others keep their places."""
+    from wryspark.sources.checkpoints import load_weights, read_checkpoints
+
+    ckpt = read_checkpoints(spark, odd_dir)
+    named = {r["row_idx"]: r["token"] for r in ckpt.where("model = 'cnn' and tensor = 'embedding'").collect()}
+    assert None in named.values()
+    tokens = load_weights(ckpt, "cnn").tokens
+    assert all(named[i] in (None, token) for i, token in enumerate(tokens)) and None not in tokens
+
+
+def test_tsv_columns_bind_by_name(spark, tmp_path):
+    (tmp_path / "t.tsv").write_text("comment\tlabel\nhello\t1\n")
+    assert [tuple(r) for r in read_tsv(spark, str(tmp_path / "t.tsv"), "label int, comment string").collect()] == [(1, "hello")]
 
 
 @pytest.mark.parametrize("kind", ["cnn", "lstm"])

@@ -8,7 +8,7 @@ from wryspark.functions.text import word_tokens
 from wryspark.operators.naive_bayes import nb_fit, nb_scores
 from wryspark.operators.vocab import count_vocabulary
 from wryspark.sources.comments import UNLABELED_SCHEMA
-from wryspark.streaming.scoring import run_scoring_stream
+from wryspark.streaming.scoring import run_scoring_stream, unlabeled_source
 
 
 def _deliveries(spark, rows, folder):
@@ -42,10 +42,10 @@ def test_restart_scores_each_comment_once(spark, tmp_path):
     out = str(tmp_path / "out")
     ckpt = str(tmp_path / "ckpt")
     _deliveries(spark, first, str(source))
-    run_scoring_stream(spark, (str(source), "*.parquet"), score, out, ckpt)
+    run_scoring_stream(spark, str(source), score, out, ckpt)
     # The stream stops; new files arrive in the same folder; it restarts from its checkpoint.
     _deliveries(spark, second, str(source))
-    run_scoring_stream(spark, (str(source), "*.parquet"), score, out, ckpt)
+    run_scoring_stream(spark, str(source), score, out, ckpt)
     rows = spark.read.parquet(f"{out}/scores").collect()
     ids = sorted(r["id"] for r in rows)
     assert ids == [1, 2, 3]
@@ -54,37 +54,14 @@ def test_restart_scores_each_comment_once(spark, tmp_path):
     assert by_id[2]["ingested_at"] == t0 + dt.timedelta(minutes=2)
 
 
-class _FakeState:
-    """Stands in for the stream's per-key state in a direct call."""
-
-    def __init__(self, exists=False):
-        self.exists = exists
-        self.updates = []
-
-    def update(self, value):
-        self.updates.append(value)
-
-
-def test_first_delivery_across_chunks():
-    import pandas as pd
-
-    from wryspark.streaming.scoring import first_delivery
-
-    t0 = pd.Timestamp("2016-01-01")
-
-    def chunk(rows):
-        return pd.DataFrame(rows, columns=["comment_id", "comment", "created_utc", "ingested_at"])
-
-    chunks = [
-        chunk([(9, "b", t0, t0 + pd.Timedelta(minutes=5)), (9, "a", t0, t0 + pd.Timedelta(minutes=4))]),
-        chunk([]),
-        chunk([(9, "c", t0, t0 + pd.Timedelta(minutes=2)), (9, None, t0, t0 + pd.Timedelta(minutes=2))]),
-        chunk([(9, "a", t0, t0 + pd.Timedelta(minutes=3))]),
-    ]
-    state = _FakeState()
-    out = pd.concat(list(first_delivery((9,), iter(chunks), state)))
-    assert len(out) == 1
-    assert out["comment"].isna().all()  # earliest ingestion; a null text wins the tie
-    assert out["ingested_at"].iloc[0] == t0 + pd.Timedelta(minutes=2)
-    assert state.updates == [(True,)]
-    assert list(first_delivery((9,), iter(chunks), _FakeState(exists=True))) == []
+def test_stored_order_decides_and_folders_are_read(spark, tmp_path):
+    """A table in a folder of files gives every comment once, from its first stored row."""
+    # Made-up deliveries: the first stored row was ingested later than the second.
+    t0 = dt.datetime(2016, 1, 1)
+    rows = [(7, "first", None, "s", "u", 1, t0, t0 + dt.timedelta(minutes=9)), (7, "second", None, "s", "u", 1, t0, t0)]
+    folder = tmp_path / "tables" / "unlabeled_comments.parquet"
+    _deliveries(spark, rows, str(folder))
+    _deliveries(spark, [(8, "other", None, "s", "u", 1, t0, t0)], str(folder))
+    out = str(tmp_path / "out")
+    run_scoring_stream(spark, unlabeled_source(str(tmp_path / "tables")), lambda batch: batch, out, str(tmp_path / "ckpt"))
+    assert {(r["id"], r["comment"]) for r in spark.read.parquet(f"{out}/scores").collect()} == {(7, "first"), (8, "other")}

@@ -119,7 +119,10 @@ def load_weights(ckpt: DataFrame, model: str, max_broadcast_rows: int = EMBEDDIN
     leave Spark) and an embedding within ``max_broadcast_rows`` come to the
     driver; a larger embedding stays a table.
     """
-    rows_df = ckpt.filter(F.col("model") == model)
+    # A row without a token is no word's vector, but keeps its place; NUL begins no word.
+    unnamed = F.when(F.col("row_idx") == 0, "<unk>").when(F.col("row_idx") == 1, "<pad>").otherwise(F.concat(F.lit("\0"), "row_idx"))
+    token = F.when((F.col("tensor") == "embedding") & F.col("token").isNull(), unnamed).otherwise(F.col("token"))
+    rows_df = ckpt.filter(F.col("model") == model).withColumn("token", token)
     report = tensor_report(rows_df).collect()
     if not report:
         raise ValueError(f"no checkpoint rows for model {model!r}")

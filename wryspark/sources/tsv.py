@@ -8,6 +8,7 @@ so 'NA', 'null', '' and null all come back apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TSV_OPTIONS = {
     "sep": "\t",
@@ -42,13 +43,6 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read TSV written by :func:`write_tsv`; columns bind by the header's names."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-
-
-def write_splits(df: DataFrame, path: str, split_col: str = "split") -> list[str]:
-    """Write each split to ``path/<split>`` as TSV with a header, no index column."""
-    parts = [r[0] for r in df.select(split_col).distinct().collect()]
-    for part in sorted(parts):
-        write_tsv(df.filter(df[split_col] == part).drop(split_col), f"{path}/{part}")
-    return sorted(parts)
+    """Read TSV with a header; columns bind by its names, in any order."""
+    rows = spark.read.options(**READ_OPTIONS).csv(path)
+    return rows.select(*(rows[f"`{f.name}`"].cast(f.dataType) for f in StructType.fromDDL(schema)))

@@ -3,26 +3,23 @@
 Plan of a streaming job:
 
     file stream of deliveries (stored order, one file per trigger)
-      -> keyed state per comment_id: the first delivery passes, later
-         redeliveries are dropped however late (no watermark, so nothing is
-         ever dropped by event time)
-      -> foreachBatch: score the batch with the batch operators and write it
-         to ``<out>/scores/batch_id=<n>`` (overwritten if replayed)
+      -> the least (file, row) of each comment_id with its columns, and the times of the
+         first and last batch that brought the comment; redeliveries change neither the
+         first row nor the first time, however late they come (no watermark)
+      -> foreachBatch: comments whose first and last batch is this one are new; they are
+         scored with the batch operators and written to ``<out>/scores/batch_id=<n>``
 
 Exactly once: the state and the source offsets are committed in the
-checkpoint only after a batch's output is written; a replayed batch sees
-the same state, emits the same rows and overwrites the same folder.
+checkpoint only after a batch's output is written; a replayed batch has
+the same time, emits the same rows and overwrites the same folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from wryspark.functions.text import fill_missing_text, word_tokens
 from wryspark.operators.naive_bayes import nb_scores
@@ -31,88 +28,41 @@ from wryspark.plans.scoring import restore, score_rows
 from wryspark.session import fresh_dir, ship_package
 from wryspark.sources.comments import UNLABELED_SCHEMA
 
-FIRST_SCHEMA = StructType(
-    [
-        StructField("id", LongType()),
-        StructField("comment", StringType()),
-        StructField("created_utc", TimestampType()),
-        StructField("ingested_at", TimestampType()),
-    ]
-)
-SEEN_SCHEMA = StructType([StructField("seen", BooleanType())])
-
-
-def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
-    """The first delivery among ``rows``: earliest ingestion, then null text, then smallest text."""
-    rows = rows.assign(_has_text=rows["comment"].notna())
-    order = ["ingested_at", "_has_text", "comment"]
-    return rows.sort_values(order, na_position="first", kind="stable").iloc[:1].drop(columns="_has_text")
-
-
-def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a comment's first delivery once; remember that it was seen.
-
-    The deliveries arrive in Arrow chunks; only the best row so far is kept
-    between chunks, so a comment delivered very many times in one
-    micro-batch needs no more memory than one chunk.
-    """
-    if state.exists:
-        return
-    first = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        first = _earliest(chunk if first is None else pd.concat([first, chunk], ignore_index=True))
-    if first is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "id": first["comment_id"].astype("int64").to_numpy(),
-            "comment": first["comment"].to_numpy(),
-            "created_utc": first["created_utc"].to_numpy(),
-            "ingested_at": first["ingested_at"].to_numpy(),
-        }
-    )
-
-
-def deliveries(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
-    """Deliveries arriving as files in ``folder`` (names matching ``pattern``), one file per trigger."""
-    return (
-        spark.readStream.schema(UNLABELED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+def deliveries(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    """Deliveries arriving in the files or folders that match ``source``, one file per trigger."""
+    return spark.readStream.schema(UNLABELED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per comment_id over the whole stream: its first delivery."""
-    return stream.groupBy("comment_id").applyInPandasWithState(
-        first_delivery, FIRST_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Each comment's first delivery in stream order, and when the first and last one came."""
+    place = [F.col("_metadata.file_modification_time").alias("t"), F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")]
+    delivery = F.struct(*place, "comment", "created_utc", "ingested_at")
+    arrived = stream.select(F.col("comment_id").alias("id"), delivery.alias("delivery"), F.current_timestamp().alias("at"))
+    return arrived.groupBy("id").agg(F.min("delivery").alias("delivery"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
 
 
 def run_scoring_stream(
     spark: SparkSession,
-    source: tuple[str, str],
+    source: str,
     score_batch: Callable[[DataFrame], DataFrame],
     out_dir: str,
     checkpoint_dir: str,
 ) -> None:
     """Run the stream until the available input is consumed (restartable).
 
-    ``source`` is (folder, file-name pattern) of the arriving delivery files.
+    ``source`` is a glob of the files, or of the folders whose files, are deliveries.
     """
     ship_package(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch.withColumn("comment", fill_missing_text("comment")))
+        new = batch.where("first_at = last_at").select("id", "delivery.comment", "delivery.created_utc", "delivery.ingested_at")
+        scored = score_batch(new.withColumn("comment", fill_missing_text("comment")))
         scored.write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
 
     query = (
-        first_deliveries(deliveries(spark, *source))
-        .writeStream.foreachBatch(write_batch)
+        first_deliveries(deliveries(spark, source))
+        .writeStream.outputMode("update")
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -126,6 +76,11 @@ def read_scores(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/scores").select(*columns)
 
 
+def unlabeled_source(data_dir: str) -> str:
+    """The unlabelled table as a glob, which may match one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/unlabeled_comments.parque[t]"
+
+
 def _paths(spark: SparkSession, name: str, out_dir: str | None, checkpoint_dir: str | None) -> tuple[str, str]:
     out = out_dir or fresh_dir(spark, name)
     return out, checkpoint_dir or f"{out}/_checkpoint"
@@ -147,7 +102,7 @@ def stream_nb_scoring(
         return scored.select("id", F.col("prediction").alias("label"), "created_utc", "ingested_at")
 
     out, ckpt = _paths(spark, "stream_nb_scoring", out_dir, checkpoint_dir)
-    run_scoring_stream(spark, (data_dir, "unlabeled_comments.parquet"), score, out, ckpt)
+    run_scoring_stream(spark, unlabeled_source(data_dir), score, out, ckpt)
     return read_scores(spark, out, "id bigint, label int, created_utc timestamp, ingested_at timestamp")
 
 
@@ -161,7 +116,7 @@ def _stream_saved_model(
         return scores.select("id", "logit", "probability", "label", "ingested_at")
 
     out, ckpt = _paths(spark, f"stream_{kind}_scoring", out_dir, checkpoint_dir)
-    run_scoring_stream(spark, (data_dir, "unlabeled_comments.parquet"), score, out, ckpt)
+    run_scoring_stream(spark, unlabeled_source(data_dir), score, out, ckpt)
     return read_scores(spark, out, "id bigint, logit double, probability double, label int, ingested_at timestamp")
 
 
