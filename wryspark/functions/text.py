@@ -69,13 +69,12 @@ def lowercase_tokens(tokens: str | Column) -> Column:
 def remove_words(tokens: str | Column, words: Iterable[str]) -> Column:
     """Drop tokens equal to one of ``words`` (case-sensitive), keeping order and repeats.
 
-    The stop list is a small, fixed set, so it travels as a literal array.
+    The stop list is a small, fixed set, so it travels in the plan, as a hash lookup.
     """
     stop = sorted(set(words))
     if not stop:
         return _col(tokens)
-    stop_arr = F.array(*[F.lit(w) for w in stop])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop_arr, t))
+    return F.filter(_col(tokens), lambda t: ~t.isin(stop))
 
 
 def pad_to_min(tokens: str | Column, min_len: int = 5, pad: str = PAD) -> Column:

@@ -95,7 +95,8 @@ def global_rank(
         *([total_col] if total_col else []),
     )
 
-    joined = located.join(cells, on=cell_cols, how="inner")
+    # One row for each partition and group in it: far smaller than the ranked table.
+    joined = located.join(F.broadcast(cells), on=cell_cols, how="inner")
     # Inside a partition, rows of one group are contiguous, so the position in
     # the group is the distance from the group's first row there.
     ranked = joined.withColumn(
