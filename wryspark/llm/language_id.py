@@ -43,6 +43,8 @@ def _prepared(texts: pa.Array) -> pa.Array:
 
 
 def _ngrams(data: np.ndarray) -> np.ndarray:
+    if len(data) < WIDTH:
+        return np.zeros(0, np.uint64)
     out = data[: len(data) - WIDTH + 1].astype(np.uint64)
     for i in range(1, WIDTH):
         out |= data[i : len(data) - WIDTH + 1 + i].astype(np.uint64) << np.uint64(8 * i)
@@ -113,12 +115,13 @@ def predict(docs: DataFrame, known: LanguageFilter | None, carry: list[str], tex
         for row, data, offsets in hashing.pieces(_prepared(texts)) if known else ():
             at = [slot.astype(np.int64) for slot in _slots_of(_ngrams(data), known.bits)]
             n = np.maximum(np.diff(offsets) - WIDTH + 1, 0)
+            begin = np.minimum(offsets[:-1], len(at[0]))
             found = np.zeros((len(known.languages), len(n)))
             for word, slots in enumerate(known.slots):
                 used = slots[at[0]] & slots[at[1]] & slots[at[2]]
                 for i in range(word * 64, min(word * 64 + 64, len(known.languages))):
                     sums = np.concatenate([[0], np.cumsum((used >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)])
-                    hits = sums[offsets[:-1] + n] - sums[offsets[:-1]]
+                    hits = sums[begin + n] - sums[begin]
                     found[i] = (hits - n * known.by_chance[i]) / (1 - known.by_chance[i])
             best = found.argmax(0)
             own = np.flatnonzero(lettered[row : row + len(n)])

@@ -89,17 +89,17 @@ def url_scores(urls: DataFrame, models: list[DataFrame]) -> DataFrame:
 
 
 def best_threshold(scored: DataFrame, bins: int = 2000, reach: float = 5.0) -> float:
-    """The score at which held-out examples of both kinds are separated best."""
+    """The score that separates held-out examples of both kinds best, midway between them."""
     at = F.floor((F.least(F.greatest("score", F.lit(-reach)), F.lit(reach)) + reach) * (bins / (2 * reach))).alias("bin")
     rows = scored.groupBy(at).agg(F.count_if(F.col("verdict") == "allow").alias("yes"), F.count_if(F.col("verdict") == "block").alias("no")).orderBy("bin").collect()
     yes, no = sum(r["yes"] for r in rows), sum(r["no"] for r in rows)
     if not yes or not no:
         return 0.0
     best, edge, lost, caught = 0.0, -reach, 0, 0
-    for row in rows:
+    for row, after in zip(rows, [*rows[1:], rows[-1]], strict=True):
         lost, caught = lost + row["yes"], caught + row["no"]
         if caught / no - lost / yes > best:
-            best, edge = caught / no - lost / yes, (row["bin"] + 1) * (2 * reach / bins) - reach
+            best, edge = caught / no - lost / yes, (row["bin"] + after["bin"] + 1) * (reach / bins) - reach
     return edge
 
 
