@@ -34,7 +34,7 @@ PREFIX = 50
 _TABLE_BITS = 27
 _PLACE = np.uint64((1 << 28) - 1)
 _ARRAYS = "range int, once binary, again binary"
-_RANGE_BYTES = 8 << 20
+_RANGE_BYTES = 1 << 20
 
 
 def named_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
