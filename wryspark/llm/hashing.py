@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in pieces of about this many bytes; a longer text is a piece of its own.
-PIECE_BYTES = 512 << 10
+PIECE_BYTES = 128 << 10
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 

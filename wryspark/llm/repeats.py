@@ -31,7 +31,7 @@ from wryspark.llm.texts import read_table
 from wryspark.session import checkpoint_root, ship_package
 
 PREFIX = 50
-_TABLE_BITS = 27
+_TABLE_BITS = 26
 _PLACE = np.uint64((1 << 28) - 1)
 _ARRAYS = "range int, once binary, again binary"
 _RANGE_BYTES = 1 << 20
@@ -148,7 +148,8 @@ def _stretches(texts: DataFrame, table: np.ndarray, length: int, range_bits: int
         for batch in batches:
             a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             fresh = np.flatnonzero([not (d in seen or seen.add(d)) for d in a.tolist()])
-            for row, data, offsets in hashing.pieces(batch.column(2).take(pa.array(fresh))):
+            texts = batch.column(2) if len(fresh) == len(a) else batch.column(2).take(pa.array(fresh))
+            for row, data, offsets in hashing.pieces(texts):
                 first, last, prints = named_suffixes(data, offsets, length)
                 slot = prints >> np.uint64(64 - _TABLE_BITS)
                 near = (table[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
@@ -229,7 +230,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], text: str = "text", length
     marked = texts.select("row", "text", "digest.a", "digest.b").join(marks, ["a", "b"], "left").select("row", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
             for value, found in zip(batch.column(1), batch.column(2), strict=True):
                 raw = value.as_buffer().to_pybytes()
