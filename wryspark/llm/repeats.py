@@ -37,9 +37,12 @@ _ARRAYS = "range int, once binary, again binary"
 _RANGE_BYTES = 1 << 20
 
 
-def named_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that name the same suffix: (first window, last window, fingerprint)."""
-    none = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+def named_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that name equal suffixes: (first window, last window, fingerprint, several).
+
+    In a text that repeats a short pattern, a run may name equal suffixes at ``several`` places.
+    """
+    none = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))
     if len(data) < length:
         return none
     begin = np.arange(len(data) - PREFIX + 1)
@@ -59,11 +62,13 @@ def named_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     windows = np.flatnonzero(np.cumsum(inside)[:n])
     if not len(windows):
         return none
+    place = named[windows]
+    found = prints[place]
     new = np.ones(len(windows), bool)
-    new[1:] = (named[windows[1:]] != named[windows[:-1]]) | (windows[1:] != windows[:-1] + 1)
+    new[1:] = (found[1:] != found[:-1]) | (windows[1:] != windows[:-1] + 1)
     first = np.flatnonzero(new)
     last = np.concatenate([first[1:], [len(windows)]]) - 1
-    return windows[first], windows[last], prints[named[windows[first]]]
+    return windows[first], windows[last], found[first], place[first] != place[last]
 
 
 def _merge(group: pa.Table) -> pa.Table:
@@ -92,7 +97,8 @@ class SuffixFamily:
                 fresh = np.array([not (d in seen or seen.add(d)) for d in digests], bool)
                 found = [np.zeros(0, np.uint64)]
                 for _, data, offsets in hashing.pieces(batch.column(1).filter(pa.array(fresh))):
-                    found.append(named_suffixes(data, offsets, length)[2])
+                    _, _, prints, several = named_suffixes(data, offsets, length)
+                    found += [prints, prints[several]]
                 once, n = np.unique(np.concatenate(found), return_counts=True)
                 ranges, at = np.unique(once >> np.uint64(64 - bits), return_index=True)
                 parts = list(zip(at, [*at[1:], len(once)], strict=True))
@@ -150,7 +156,7 @@ def _stretches(texts: DataFrame, table: np.ndarray, length: int, range_bits: int
             fresh = np.flatnonzero([not (d in seen or seen.add(d)) for d in a.tolist()])
             texts = batch.column(2) if len(fresh) == len(a) else batch.column(2).take(pa.array(fresh))
             for row, data, offsets in hashing.pieces(texts):
-                first, last, prints = named_suffixes(data, offsets, length)
+                first, last, prints, _ = named_suffixes(data, offsets, length)
                 slot = prints >> np.uint64(64 - _TABLE_BITS)
                 near = (table[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
                 first, last, prints = first[near], last[near], prints[near]
