@@ -63,7 +63,8 @@ def named_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     if not len(windows):
         return none
     place = named[windows]
-    found = prints[place]
+    # Named suffixes have small hashes; another mixing spreads them over the ranges.
+    found = hashing.mix(prints[place] + np.uint64(1))
     new = np.ones(len(windows), bool)
     new[1:] = (found[1:] != found[:-1]) | (windows[1:] != windows[:-1] + 1)
     first = np.flatnonzero(new)
