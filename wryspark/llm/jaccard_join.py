@@ -120,8 +120,8 @@ def _nodes(docs: DataFrame, text: str, carry: list[str], width: int) -> DataFram
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """For each slot of hash values, how many shingles of all texts fall in it (up to 255).
 
-    Every task counts all its shingles in a table of fixed size, and the tables are summed in
-    chunks. The order of shingles follows from the sums; any common order gives right joins,
+    Every task counts all its shingles in a table of fixed size, and the tables, mostly zeros
+    and packed as such, are summed in chunks. The order of shingles follows from the sums; any common order gives right joins,
     a better one fewer chance meetings.
     """
 
@@ -136,12 +136,13 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
         chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, _COUNT_CHUNK)
         used = np.flatnonzero(chunks.any(1))
         for at in np.array_split(used, max(1, len(used) // 64)):
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array([chunks[i].tobytes() for i in at], pa.binary())], names=["chunk", "counts"])
+            packed = [pa.compress(chunks[i].tobytes(), "zstd", asbytes=True) for i in at]
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(packed, pa.binary())], names=["chunk", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros(_COUNT_CHUNK, np.int64)
         for counts in group.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.uint8)
+            total += np.frombuffer(pa.decompress(counts.as_buffer(), _COUNT_CHUNK, "zstd"), np.uint8)
         return pa.table({"chunk": group.column("chunk")[:1], "counts": pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())})
 
     schema = "chunk int, counts binary"
