@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StructField
 from wryspark.llm import hashing
 from wryspark.llm.components import components
 from wryspark.llm.texts import map_texts, read_table
+from wryspark.operators.joins import lookup_join
 from wryspark.session import checkpoint_root, ship_package
 
 _FILTER_BITS = 24
@@ -236,9 +237,9 @@ def linked_nodes(texts: DataFrame, nodes: DataFrame, width: int, percent: int, b
     cut = clusters.join(weights.groupBy("cluster").agg(blocks), "cluster").checkpoint()
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    # The sets are the bulk here: while the clusters' table is small, they are shuffled once, not twice.
     dealt = (
-        _clustered_sets(texts, cut, width)
-        .join(cut, "node")
+        lookup_join(_clustered_sets(texts, cut, width), cut, "node", how="inner", max_broadcast_rows=1_000_000)
         .select("node", "shingles", "cluster", own.alias("own"), other)
         .select("node", "shingles", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
