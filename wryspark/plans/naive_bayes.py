@@ -146,10 +146,7 @@ def nb_submission_stopwords(spark: SparkSession, data_dir: str, out_dir: str | N
 def nb_top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k terms with the largest log-probability ratio for each class.
 
-    A top-k per class is a window over two groups, but each group holds the
-    whole vocabulary; the top-k is therefore taken per partition first (a
-    filter on a per-partition rank can only drop rows that cannot be in the
-    global top k) before the final per-class ranking.
+    Each class ranks the whole vocabulary, of which only k terms a task are shuffled.
     """
     model, _ = fit_full_model(spark, data_dir)
     wide = model.wide()
@@ -166,22 +163,10 @@ def nb_top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> D
 
 
 def top_k_per_group(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
-    """Exact top-k rows per group without sending a whole group to one task.
-
-    Rows are first ranked inside (group, spark partition) - bounded by the
-    partition size - and only each partition's top k survive; the final
-    window then sees at most k rows per partition per group.
-    """
-    local = Window.partitionBy(group, "_part").orderBy(*order)
-    pre = (
-        df.withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(local))
-        .filter(F.col("_local") <= k)
-        .drop("_local", "_part")
-    )
+    """Exact top-k rows per group; Spark keeps each task's first k rows before the shuffle."""
     final = Window.partitionBy(group).orderBy(*order)
     return (
-        pre.withColumn(rank_col, F.row_number().over(final))
+        df.withColumn(rank_col, F.row_number().over(final))
         .filter(F.col(rank_col) <= k)
         .select(group, F.col(rank_col).cast("int").alias(rank_col), *[c for c in df.columns if c != group])
     )
