@@ -139,6 +139,15 @@ def test_mixture_follows_weights_and_repeats(spark, docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_new_columns_replace_those_of_the_same_name(spark, docs, tmp_path):
+    docs.withColumnsRenamed({docs.columns[-1]: "Copy"}).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = mixing.mixed_documents(spark, str(tmp_path))
+    assert [c.lower() for c in mixed.columns].count("copy") == 1 and mixed.agg({"copy": "min"}).first()[0] == 1
+    sharded = sharding.shard_documents(docs.withColumnsRenamed({docs.columns[-1]: "Shard"}), shards=3)
+    assert [c.lower() for c in sharded.columns].count("shard") == 1
+    assert {r["shard"] for r in sharded.select("shard").collect()} <= {0, 1, 2} and sharded.count() == docs.count()
+
+
 def test_shards_are_balanced_and_edited_slot_by_slot(docs, empty):
     rows = sharding.assign_shards(docs, carry=["doc_id", "text"], shards=4).collect()
     assert len(rows) == docs.count()

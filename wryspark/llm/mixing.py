@@ -69,5 +69,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, repeated so that large sources lose and small ones gain weight."""
-    return mix_sources(read_table(spark, data_dir, "documents")).select("doc.*", "copy")
+    """All documents, repeated so that large sources lose and small ones gain weight.
+
+    ``copy`` numbers a document's repetitions and replaces a column of that name.
+    """
+    mixed = mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc.*", F.col("copy").alias("_copy")).drop("copy").withColumnRenamed("_copy", "copy")

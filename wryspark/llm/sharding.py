@@ -131,5 +131,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """The documents with their ``shard`` and ``place``, each slot's records together."""
-    return assign_shards(docs, carry=docs.columns, shards=shards).select("doc.*", "shard", "place")
+    """The documents with their ``shard`` and ``place``, each slot's records together.
+
+    Columns that ``docs`` already has under these two names are replaced.
+    """
+    carry = [c for c in docs.columns if c.lower() not in ("shard", "place")]
+    return assign_shards(docs, carry=carry, shards=shards).select("doc.*", "shard", "place")
