@@ -220,3 +220,20 @@ def test_quotations_become_links(spark):
     assert found[1, 3]["reply_to"] is None and found[2, 0]["text"] == ""
 
 
+
+
+def linked(spark, rows):
+    found = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(found) == len(rows)
+    return found
+
+
+def test_threads_reach_the_start_and_keep_branches_apart(spark):
+    # A made-up exchange: each message quotes only the one it answers.
+    answers = {1: 0, 2: 0, 3: 1, 4: 2, 5: 3, 6: 4, 7: 5}
+    rows = [(1, t, "a", f"Made-up text {t}." + (f"\n> Made-up text {answers[t]}." if t else "")) for t in range(8)]
+    found = linked(spark, rows)
+    assert [r["turn"] for r in found] == [0, 1, 3, 5, 7, 2, 4, 6]
+    threads = {r["turn"]: r["thread"] for r in found}
+    assert threads[7] == [0, 1, 3, 5, 7] and threads[6] == [0, 2, 4, 6]
+    assert all(r["depth"] == len(r["thread"]) - 1 for r in found)

@@ -2,8 +2,8 @@
 
 A line that begins with ``>`` marks is a quotation, as deep as it has marks. Quoted lines are
 normalised and hashed, and looked up among the lines that the conversation's messages wrote
-themselves. The message that wrote most of a level's lines is the one answered (first level),
-the one before that (second level), and so on. Everything is DataFrame expressions.
+themselves. The message that wrote most of the first level's lines is the one answered, and
+following these to the start gives each message's thread. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wryspark.session import checkpoint_root
+
 _MARKS = r"^((?:[ \t]*>)*)"
 
 
@@ -24,35 +26,65 @@ def _passage(line: Column) -> Column:
     return F.when(F.length(F.trim(plain)) > 0, F.struct(F.xxhash64(F.trim(plain)).alias("a"), F.xxhash64(F.lit(1), F.trim(plain)).alias("b")))
 
 
+def _sources(parsed: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``level``, ``source`` (the turn quoted there) and ``n``, its lines."""
+    lines = parsed.where("conv_id is not null and turn is not null").select("conv_id", F.col("turn").cast("long").alias("turn"), F.explode("lines").alias("line"))
+    lines = lines.select("conv_id", "turn", "line.level", _passage(F.col("line.line")).alias("passage")).where("passage is not null").distinct()
+    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
+    votes = lines.where("level > 0").join(written, ["conv_id", "passage"]).where("source < turn").groupBy("conv_id", "turn", "level", "source").agg(F.count("*").alias("n"))
+    return votes.groupBy("conv_id", "turn", "level").agg(F.max(F.struct("n", "source")).alias("most")).select("conv_id", "turn", "level", "most.source", "most.n")
+
+
+def _answers(sources: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn`` and ``reply_to``, which is always an earlier turn.
+
+    A message without quotations may still be known to answer another: where a later one
+    quotes both, one level apart.
+    """
+    levels = sources.groupBy("conv_id", "turn", "level").agg(F.max_by("source", F.struct("n", "source")).alias("source"), F.count("*").alias("n"))
+    chains = levels.groupBy("conv_id", "turn").agg(F.array_sort(F.collect_list(F.struct("level", "source", "n"))).alias("chain"))
+    own = chains.select("conv_id", "turn", F.col("chain")[0]["source"].alias("reply_to"), F.lit(True).alias("own"))
+    steps = F.transform("chain", lambda x, i: F.struct(x.alias("last"), F.get("chain", i + 1).alias("first")))
+    told = chains.select("conv_id", F.explode(steps).alias("step")).where("step.last.n = 1 and step.first.n = 1 and step.first.source < step.last.source")
+    told = told.select("conv_id", F.col("step.last.source").alias("turn"), F.col("step.first.source").alias("reply_to"), F.lit(False).alias("own"))
+    return own.unionAll(told).groupBy("conv_id", "turn").agg(F.max_by("reply_to", F.struct("own", "reply_to")).alias("reply_to"))
+
+
+def _threads(answers: DataFrame) -> DataFrame:
+    """``answers`` with ``thread``: the turns from the conversation's start to the message.
+
+    Each round joins every path to the one that ends where it begins, so paths double in
+    length and a thread of n turns takes log2(n) rounds.
+    """
+    paths = answers.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("up"), F.array("turn").alias("thread")).checkpoint()
+    while not paths.where("up is not null").isEmpty():
+        above = paths.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("thread").alias("above"))
+        longer = F.when(F.col("up").isNull(), F.col("thread")).otherwise(F.concat(F.coalesce("above", F.array("up")), "thread"))
+        paths = paths.join(above, ["conv_id", "up"], "left").select("conv_id", "turn", "reply_to", F.col("next").alias("up"), longer.alias("thread")).checkpoint()
+    return paths.drop("up")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """One row for each message, ordered so that every answer follows what it answers.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are left
     out. The result has ``conv_id``, ``turn``, ``role``, ``text`` without quotations,
-    ``reply_to`` (the turn answered; null for none), ``depth`` and ``thread`` (the turns
-    before it as far as its quotations reach, and itself).
+    ``reply_to`` (the turn answered; null for none), ``depth`` and ``thread`` (the turns from
+    the start of the conversation to this one, each answering the one before).
 
-    A line that several messages wrote belongs to the earliest. Quotations of nothing that was
-    written before link to nothing. Null texts become empty. Repeated rows stay, each with the
-    same links. Messages without a conversation or turn are linked with nothing.
+    A line that several messages wrote belongs to the earliest. Quotations of nothing
+    that was written before link to nothing. Null texts become empty. Repeated rows stay, each
+    with the same links. Messages without a conversation or turn are linked with nothing.
     """
+    checkpoint_root(messages.sparkSession)
     lines = F.split(F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n", "\n"), "\n")
     parsed = messages.select("conv_id", "turn", "role", F.transform(lines, lambda x: F.struct(_level(x).alias("level"), x.alias("line"))).alias("lines"))
     own = F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"])
-    quoted = F.filter("lines", lambda x: x["level"] > 0)
-
-    written = parsed.select("conv_id", "turn", F.explode(own).alias("line")).select("conv_id", "turn", _passage(F.col("line")).alias("passage"))
-    written = written.where("passage is not null").groupBy("conv_id", "passage").agg(F.min("turn").alias("author"))
-    asked = parsed.select("conv_id", "turn", F.explode(quoted).alias("quote"))
-    asked = asked.select("conv_id", "turn", "quote.level", _passage(F.col("quote.line")).alias("passage")).where("passage is not null").distinct()
-    votes = asked.join(written, ["conv_id", "passage"]).where("author < turn").groupBy("conv_id", "turn", "level", "author").agg(F.count("*").alias("n"))
-    sources = votes.groupBy("conv_id", "turn", "level").agg(F.max_by("author", F.struct("n", "author")).alias("author"))
-    threads = sources.groupBy("conv_id", "turn").agg(
-        F.min_by("author", "level").alias("reply_to"),
-        F.array_sort(F.collect_set("author")).alias("before"),
-    )
-    linked = parsed.withColumn("text", F.trim(F.array_join(own, "\n"), F.lit("\n "))).join(threads, ["conv_id", "turn"], "left")
-    before = F.coalesce("before", F.array().cast("array<long>"))
+
+    sources = _sources(parsed).checkpoint()
+    links = _threads(_answers(sources))
+    linked = parsed.withColumn("text", F.trim(F.array_join(own, "\n"), F.lit("\n "))).join(links, ["conv_id", "turn"], "left")
+    thread = F.coalesce("thread", F.array(F.col("turn").cast("long")))
     return linked.select(
-        "conv_id", "turn", "role", "text", "reply_to", F.size(before).alias("depth"), F.concat(before, F.array(F.col("turn").cast("long"))).alias("thread")
+        "conv_id", "turn", "role", "text", "reply_to", (F.size(thread) - 1).alias("depth"), thread.alias("thread")
     ).orderBy("conv_id", "thread")
