@@ -237,3 +237,19 @@ def test_threads_reach_the_start_and_keep_branches_apart(spark):
     threads = {r["turn"]: r["thread"] for r in found}
     assert threads[7] == [0, 1, 3, 5, 7] and threads[6] == [0, 2, 4, 6]
     assert all(r["depth"] == len(r["thread"]) - 1 for r in found)
+
+
+def test_quotations_find_the_message_they_come_from(spark):
+    # Made-up mails; Bob signs each of them.
+    sign = "\n\nBob Sample\nSample Works"
+    mark = lambda text: "\n".join(f"> {line}" for line in text.split("\n"))
+    rows = [
+        (1, 0, "b", "Shall we meet at noon?" + sign), (1, 1, "a", "Is the hall free, or do we need another place for all of us?"),
+        (1, 2, "b", "Yes." + sign), (1, 3, "b", "Bring bread." + sign), (1, 4, "a", "Good.\n" + mark("Yes." + sign)),
+        (1, 5, "c", "> Shall we meet at noon?\nI can.\n> Bring bread.\nI will."),
+        (1, 6, "c", "It is.\n> Is the hall free, or do we\n> need another place for\n> all of us?"), (1, 7, "a", "Who?\n> Bob Sample"),
+    ]
+    found = {r["turn"]: r for r in linked(spark, rows)}
+    assert found[4]["reply_to"] == 2 and found[4]["quoted"] == [(1, 2)]
+    assert found[5]["quoted"] == [(1, 0), (1, 3)]
+    assert found[6]["reply_to"] == 1 and found[7]["reply_to"] == 3

@@ -1,38 +1,76 @@
 """Turn messages that quote each other into reply-ordered conversations without quotes.
 
-A line that begins with ``>`` marks is a quotation, as deep as it has marks. Quoted lines are
-normalised and hashed, and looked up among the lines that the conversation's messages wrote
-themselves. The message that wrote most of the first level's lines is the one answered, and
-following these to the start gives each message's thread. Everything is DataFrame expressions.
+A line that begins with ``>`` marks is a quotation, as deep as it has marks. Written and quoted
+text is cut into sentences, which are hashed without spaces and line breaks, so a quotation that
+was wrapped anew is still found. Each quoted sentence is looked up among those that earlier
+messages of the conversation wrote themselves. The messages found at the first level are those
+answered, and following them to the start gives each message's thread. Everything is DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wryspark.session import checkpoint_root
 
 _MARKS = r"^((?:[ \t]*>)*)"
+_SENTENCE_END = r"(?<=[.!?…。！？])\s+|\n\s*\n"
 
 
 def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), "[^>]", ""))
 
 
-def _passage(line: Column) -> Column:
-    """A hash of the line's letters and digits, or null if it has none."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"[^\p{L}\p{N}]+", " ")
-    return F.when(F.length(F.trim(plain)) > 0, F.struct(F.xxhash64(F.trim(plain)).alias("a"), F.xxhash64(F.lit(1), F.trim(plain)).alias("b")))
+def _runs(lines: Column) -> Column:
+    """Neighbouring lines of one level as one string: the level, a mark and the lines without theirs."""
 
+    def tagged(line: Column, i: Column) -> Column:
+        text = F.regexp_replace(F.regexp_replace(line["line"], _MARKS, ""), "[\x01\x02]", " ")
+        same = (i > 0) & (F.get(lines, i - 1)["level"] == line["level"])
+        return F.concat(F.when(same, "\n").otherwise(F.concat(F.lit("\x01"), line["level"].cast("string"), F.lit("\x02"))), text)
 
-def _sources(parsed: DataFrame) -> DataFrame:
-    """``conv_id``, ``turn``, ``level``, ``source`` (the turn quoted there) and ``n``, its lines."""
-    lines = parsed.where("conv_id is not null and turn is not null").select("conv_id", F.col("turn").cast("long").alias("turn"), F.explode("lines").alias("line"))
-    lines = lines.select("conv_id", "turn", "line.level", _passage(F.col("line.line")).alias("passage")).where("passage is not null").distinct()
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    votes = lines.where("level > 0").join(written, ["conv_id", "passage"]).where("source < turn").groupBy("conv_id", "turn", "level", "source").agg(F.count("*").alias("n"))
-    return votes.groupBy("conv_id", "turn", "level").agg(F.max(F.struct("n", "source")).alias("most")).select("conv_id", "turn", "level", "most.source", "most.n")
+    return F.array_remove(F.split(F.array_join(F.transform(lines, tagged), ""), "\x01"), "")
+
+
+def _passages(parsed: DataFrame) -> DataFrame:
+    """A row for each sentence of a message and, if it has several lines, for each of those."""
+    runs = parsed.where("conv_id is not null and turn is not null").select("conv_id", F.col("turn").cast("long").alias("turn"), F.posexplode(_runs(F.col("lines"))).alias("run", "tagged"))
+    parts = runs.select("conv_id", "turn", "run", F.split("tagged", "\x02").alias("parts"))
+    sentences = parts.select("conv_id", "turn", "run", F.col("parts")[0].cast("int").alias("level"), F.posexplode(F.split(F.col("parts")[1], _SENTENCE_END)).alias("sentence", "text"))
+    lines = F.split(F.trim(F.col("text"), F.lit("\n ")), "\n")
+    several = F.when(F.size(lines) > 1, lines).otherwise(F.array().cast("array<string>"))
+    # Place 0 is the whole sentence.
+    each = sentences.select("conv_id", "turn", "run", "level", "sentence", F.posexplode(F.concat(F.array("text"), several)).alias("line", "text"))
+    plain = each.withColumn("text", F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "")).where("text <> ''")
+    return plain.select("conv_id", "turn", "run", "level", "sentence", "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+
+
+def _sources(passages: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``level``, ``source`` (a turn quoted there) and ``n``, its passages.
+
+    A passage that one earlier message wrote is its. One that several wrote, such as a
+    signature, goes with the passages around it if their message wrote it too, else to the
+    latest.
+    """
+    earlier = Window.partitionBy("conv_id", "a", "b").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    author = F.when(F.col("level") == 0, F.col("turn"))
+    found = passages.withColumns({"latest": F.max(author).over(earlier), "earliest": F.min(author).over(earlier)}).where("level > 0 and latest is not null")
+    # Single lines count only where their whole sentence was not found.
+    sentence = Window.partitionBy("conv_id", "turn", "run", "sentence")
+    found = found.withColumn("whole", F.min("line").over(sentence) == 0).where("line = 0 or not whole")
+    run = Window.partitionBy("conv_id", "turn", "run")
+    found = found.withColumn("sure", (F.col("earliest") == F.col("latest")) | (F.col("latest") == F.min("latest").over(run)))
+    anchor, placed = F.when(F.col("sure"), F.col("latest")), run.orderBy("sentence", "line")
+    before = F.last(anchor, ignorenulls=True).over(placed.rowsBetween(Window.unboundedPreceding, 0))
+    # The same from the other end.
+    after = F.last(anchor, ignorenulls=True).over(run.orderBy(F.desc("sentence"), F.desc("line")).rowsBetween(Window.unboundedPreceding, 0))
+    options = F.when(F.col("sure"), F.array("latest")).otherwise(F.array_distinct(F.array_compact(F.array("before", "after", "latest"))))
+    asked = found.withColumns({"before": before, "after": after}).select("conv_id", "turn", "run", "level", "sentence", "line", "a", "b", F.posexplode(options).alias("choice", "source"))
+    written = passages.where("level = 0").select("conv_id", F.col("turn").alias("source"), "a", "b").distinct()
+    chosen = asked.join(written, ["conv_id", "source", "a", "b"]).groupBy("conv_id", "turn", "level", "run", "sentence", "line").agg(F.min_by("source", "choice").alias("source"))
+    return chosen.groupBy("conv_id", "turn", "level", "source").agg(F.count("*").alias("n"))
 
 
 def _answers(sources: DataFrame) -> DataFrame:
@@ -69,10 +107,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are left
     out. The result has ``conv_id``, ``turn``, ``role``, ``text`` without quotations,
-    ``reply_to`` (the turn answered; null for none), ``depth`` and ``thread`` (the turns from
-    the start of the conversation to this one, each answering the one before).
+    ``reply_to`` (the turn answered; null for none), ``depth``, ``thread`` (the turns from the
+    start of the conversation to this one, each answering the one before) and ``quoted``
+    (``level`` and ``turn`` of every message that it quotes).
 
-    A line that several messages wrote belongs to the earliest. Quotations of nothing
+    Of several messages answered, ``reply_to`` is the one quoted most. Quotations of nothing
     that was written before link to nothing. Null texts become empty. Repeated rows stay, each
     with the same links. Messages without a conversation or turn are linked with nothing.
     """
@@ -81,10 +120,12 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parsed = messages.select("conv_id", "turn", "role", F.transform(lines, lambda x: F.struct(_level(x).alias("level"), x.alias("line"))).alias("lines"))
     own = F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"])
 
-    sources = _sources(parsed).checkpoint()
-    links = _threads(_answers(sources))
+    sources = _sources(_passages(parsed).checkpoint()).checkpoint()
+    quoted = sources.groupBy("conv_id", "turn").agg(F.array_sort(F.collect_list(F.struct("level", F.col("source").alias("turn")))).alias("quoted"))
+    links = _threads(_answers(sources)).join(quoted, ["conv_id", "turn"], "left")
     linked = parsed.withColumn("text", F.trim(F.array_join(own, "\n"), F.lit("\n "))).join(links, ["conv_id", "turn"], "left")
     thread = F.coalesce("thread", F.array(F.col("turn").cast("long")))
+    none = F.array().cast("array<struct<level:int,turn:bigint>>")
     return linked.select(
-        "conv_id", "turn", "role", "text", "reply_to", (F.size(thread) - 1).alias("depth"), thread.alias("thread")
+        "conv_id", "turn", "role", "text", "reply_to", (F.size(thread) - 1).alias("depth"), thread.alias("thread"), F.coalesce("quoted", none).alias("quoted")
     ).orderBy("conv_id", "thread")
