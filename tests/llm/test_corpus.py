@@ -87,6 +87,9 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
         expected[row["doc_id"], len(t), sum(gone), spans, bytes(c for c, g in zip(t, gone, strict=True) if not g)] += 1
     found = repeats.remove_repeats(docs, carry=["doc_id"]).collect()
     assert Counter((r["row"]["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found) == expected
+    # Groups so small that most ranges are dealt to several tasks.
+    dealt = repeats.remove_repeats(docs, carry=["doc_id"], group_bytes=2000).collect()
+    assert Counter((r["row"]["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in dealt) == expected
     assert repeats.remove_repeats(empty, carry=["doc_id"]).count() == 0
 
 

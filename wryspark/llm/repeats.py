@@ -9,7 +9,8 @@ repeated window.
    for strings they share. Arrays of equal size are then merged, so that there are never more
    of them than the logarithm of the number of batches, and a string is rewritten as seldom.
 2. The strings found say which stretches of text may hold a repetition; only these travel.
-   They meet by their suffix, and all their windows are compared.
+   They meet by their suffix, and all their windows are compared. Where very many share a
+   suffix, several tasks compare them.
 3. The repeated stretches return to their documents and are cut out.
 
 Equal texts share everything by their digest. What the scans know of the found strings is a
@@ -175,45 +176,80 @@ def _stretches(texts: DataFrame, table: np.ndarray, length: int, range_bits: int
     return texts.select("digest.a", "digest.b", "text").mapInArrow(run, "range int, a long, b long, start long, bytes binary")
 
 
-def _repeated(stretches: DataFrame, length: int) -> DataFrame:
-    """``a``, ``b`` (a text's digest), ``start`` and ``stop`` of its repeated bytes."""
+def _windows(group: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, row, place in its stretch) of every window of a group's stretches."""
+    windows, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row, data, offsets in hashing.pieces(group.column("bytes")):
+        n = np.diff(offsets) - length + 1
+        owner = np.repeat(np.arange(len(n)), n)
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        begin = offsets[owner] + place
+        windows.append(hashing.substring_hashes(hashing.prefix_sums(data), begin, begin + length))
+        owners.append(owner + row)
+        places.append(place)
+    return np.concatenate(windows), np.concatenate(owners), np.concatenate(places)
+
+
+def _spans(group: pa.Table, owner: np.ndarray, place: np.ndarray, length: int) -> pa.Table:
+    """Neighbouring repeated windows as one span of their text."""
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.concatenate([first[1:], [len(owner)]])[: len(first)] - 1
+    own = owner[first]
+    start = group.column("start").to_numpy()[own]
+    return pa.table({"a": group.column("a").to_numpy()[own], "b": group.column("b").to_numpy()[own], "start": start + place[first], "stop": start + place[last] + length})
+
+
+_SPANS = "a long, b long, start long, stop long"
+
+
+def _repeated(stretches: DataFrame, length: int, group_bytes: int) -> DataFrame:
+    """``a``, ``b`` (a text's digest), ``start`` and ``stop`` of its repeated bytes.
+
+    A range is compared in one task. One that holds more than ``group_bytes``, as where many
+    texts share a passage, is dealt to several: each names its distinct windows, these are
+    counted over all tasks, and those that occur again return to the tasks that named them.
+    """
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        windows, owners, places = [], [], []
-        for row, data, offsets in hashing.pieces(group.column("bytes")):
-            n = np.diff(offsets) - length + 1
-            owner = np.repeat(np.arange(len(n)), n)
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            begin = offsets[owner] + place
-            windows.append(hashing.substring_hashes(hashing.prefix_sums(data), begin, begin + length))
-            owners.append(owner + row)
-            places.append(place)
-        windows, owner, place = map(np.concatenate, (windows, owners, places))
+        windows, owner, place = _windows(group, length)
         order = np.argsort(windows)
         same = windows[order][1:] == windows[order][:-1]
         again = np.zeros(len(windows), bool)
         again[order[1:][same]] = True
         again[order[:-1][same]] = True
-        owner, place = owner[again], place[again]
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
-        first = np.flatnonzero(new)
-        last = np.concatenate([first[1:], [len(owner)]])[: len(first)] - 1
-        own = owner[first]
-        start = group.column("start").to_numpy()[own]
-        return pa.table(
-            {"a": group.column("a").to_numpy()[own], "b": group.column("b").to_numpy()[own], "start": start + place[first], "stop": start + place[last] + length}
-        )
+        return _spans(group, owner[again], place[again], length)
 
-    return stretches.groupBy("range").applyInArrow(compare, "a long, b long, start long, stop long")
+    def name(group: pa.Table) -> pa.Table:
+        once, n = np.unique(_windows(group.combine_chunks(), length)[0], return_counts=True)
+        return pa.table({**{c: pa.array(np.full(len(once), group.column(c)[0].as_py(), np.int32)) for c in ("range", "part")}, "window": once.view(np.int64), "n": n})
+
+    def mark(group: pa.Table, found: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        windows, owner, place = _windows(group, length)
+        again = np.isin(windows.view(np.int64), found.column("window").to_numpy())
+        return _spans(group, owner[again], place[again], length)
+
+    sizes = stretches.groupBy("range").agg(F.sum(F.octet_length("bytes")).alias("size"))
+    large = sizes.where(F.col("size") > group_bytes).select("range", F.ceil(F.col("size") / group_bytes).cast("int").alias("parts")).checkpoint()
+    if large.isEmpty():
+        return stretches.groupBy("range").applyInArrow(compare, _SPANS)
+    small = stretches.join(F.broadcast(large), "range", "left_anti").groupBy("range").applyInArrow(compare, _SPANS)
+    part = F.pmod(F.xxhash64("a", "b", "start"), F.col("parts")).cast("int").alias("part")
+    dealt = stretches.join(F.broadcast(large), "range").select("range", part, "a", "b", "start", "bytes").checkpoint()
+    named = dealt.groupBy("range", "part").applyInArrow(name, "range int, part int, window long, n long").checkpoint()
+    again = named.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    found = named.select("range", "part", "window").join(again, "window", "left_semi")
+    return small.unionAll(dealt.groupBy("range", "part").cogroup(found.groupBy("range", "part")).applyInArrow(mark, _SPANS))
 
 
 def _digest(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def remove_repeats(docs: DataFrame, carry: list[str], text: str = "text", length: int = 200, batches: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: list[str], text: str = "text", length: int = 200, batches: int = 4, group_bytes: int = 8 << 20) -> DataFrame:
     """``row`` (the ``carry`` columns), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` bytes.
 
     Every byte inside a ``length``-byte string that also starts anywhere else is removed,
@@ -230,7 +266,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], text: str = "text", length
     family = SuffixFamily(length, range_bits)
     for batch in range(batches):
         family.add(texts.where(F.pmod("digest.b", F.lit(batches)) == batch))
-    spans = _repeated(_stretches(texts, family.table(), length, range_bits), length)
+    spans = _repeated(_stretches(texts, family.table(), length, range_bits), length, group_bytes)
     copied = texts.where(F.octet_length("text") >= length).groupBy("digest").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("stop"))
     whole = copied.where("n > 1").select("digest.a", "digest.b", F.lit(0).cast("long").alias("start"), F.col("stop").cast("long").alias("stop"))
     marks = spans.unionAll(whole).groupBy("a", "b").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
