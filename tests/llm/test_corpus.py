@@ -256,3 +256,10 @@ def test_quotations_find_the_message_they_come_from(spark):
     assert found[4]["reply_to"] == 2 and found[4]["quoted"] == [(1, 2)]
     assert found[5]["quoted"] == [(1, 0), (1, 3)]
     assert found[6]["reply_to"] == 1 and found[7]["reply_to"] == 3
+
+
+def test_copies_in_many_tasks_are_one_set(spark, docs):
+    texts = docs.select("text")
+    nodes = jaccard_join._nodes(docs, "text", ["doc_id"], 3).where("node is not null").select("node").distinct().cache()
+    sets = jaccard_join._clustered_sets(texts.unionAll(texts).unionAll(texts), nodes, 3)
+    assert sets.count() == nodes.count()

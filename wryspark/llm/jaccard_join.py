@@ -7,7 +7,7 @@ Equal sets are one node from the start, so copies cost nothing further. For the
    position. Later positions are never listed. Lists are sorted by set size, and broken
    where the step to the next size is too large for a link.
 2. Sets that meet in a list are gathered into candidate clusters. Only sets with such a
-   partner travel, once per task that read them; everything else stays where it lies.
+   partner travel, and of equal sets one goes on; everything else stays where it lies.
 3. A cluster is joined exactly. One set's overlaps with all others are counted from posting
    lists; those of a similar set follow from them by counting only the shingles in which the
    two differ. Sets whose links can no longer change a component are skipped.
@@ -207,7 +207,7 @@ def _membership(nodes: DataFrame) -> np.ndarray:
 
 
 def _clustered_sets(texts: DataFrame, clusters: DataFrame, width: int) -> DataFrame:
-    """``node`` and ``shingles`` of the sets that have a candidate partner."""
+    """``node`` and ``shingles`` of the sets that have a candidate partner, each set once."""
     table = _membership(clusters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +226,8 @@ def _clustered_sets(texts: DataFrame, clusters: DataFrame, width: int) -> DataFr
                 flat = np.concatenate([np.zeros(0, np.int64), *sets])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], names=["node", "shingles"])
 
-    return texts.mapInArrow(run, "node long, shingles array<long>")
+    # Tasks that read copies each send the set; blocks are sized by distinct sets.
+    return texts.mapInArrow(run, "node long, shingles array<long>").repartition("node").dropDuplicates(["node"])
 
 
 def linked_nodes(texts: DataFrame, nodes: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
@@ -237,7 +238,7 @@ def linked_nodes(texts: DataFrame, nodes: DataFrame, width: int, percent: int, b
     cut = clusters.join(weights.groupBy("cluster").agg(blocks), "cluster").checkpoint()
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    # The sets are the bulk here: while the clusters' table is small, they are shuffled once, not twice.
+    # The sets are the bulk here: while the clusters' table is small, it goes to them.
     dealt = (
         lookup_join(_clustered_sets(texts, cut, width), cut, "node", how="inner", max_broadcast_rows=1_000_000)
         .select("node", "shingles", "cluster", own.alias("own"), other)
