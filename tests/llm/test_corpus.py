@@ -263,3 +263,14 @@ def test_copies_in_many_tasks_are_one_set(spark, docs):
     nodes = jaccard_join._nodes(docs, "text", ["doc_id"], 3).where("node is not null").select("node").distinct().cache()
     sets = jaccard_join._clustered_sets(texts.unionAll(texts).unionAll(texts), nodes, 3)
     assert sets.count() == nodes.count()
+
+
+def test_texts_without_the_words_of_a_language_are_not_kept(spark):
+    # Made-up texts: a third common words, the others random letters; then nothing but random letters and one "the".
+    rng = np.random.default_rng(2)
+    letters = lambda n: ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(n)]
+    common = ["the", "of", "and", "to", "in", "is", "that", "it", "was", "for"]
+    good = [" ".join(rng.permutation([*letters(140), *rng.choice(common, 60)])) for _ in range(40)]
+    rows = [(i, t, "en") for i, t in enumerate(good)] + [(40, " ".join([*letters(199), "the"]), None)]
+    found = {r["doc"]["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), carry=["doc_id"]).collect()}
+    assert found == {i: i < 40 for i in range(41)}

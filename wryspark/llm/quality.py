@@ -82,7 +82,11 @@ def common_words(docs: DataFrame, n: int = 40, longest: int = 6) -> DataFrame:
 
 
 def word_distances(docs: DataFrame, common: DataFrame) -> DataFrame:
-    """``key`` of a text and its least distance from any language's common words."""
+    """``key`` of a text, its least distance from any language's common words, and ``word_share``.
+
+    ``word_share`` is how much of the text these words make up, as a part of what they usually
+    make up in that language.
+    """
     text = F.coalesce(docs["text"], F.lit(""))
     key = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
     words = docs.select(key.alias("key"), words_of(F.lower(docs["text"])).alias("words"))
@@ -100,7 +104,8 @@ def word_distances(docs: DataFrame, common: DataFrame) -> DataFrame:
     )
     rest = _divergence(F.greatest(1 - F.col("p"), F.lit(0.0)), 1 - F.col("listed"))
     divergence = F.col("d") + (F.col("listed") - F.col("q")) / 2 + rest
-    return sums.groupBy("key").agg(F.sqrt(F.greatest(F.min(divergence), F.lit(0.0))).alias("word_distance"))
+    share = F.min_by(F.col("p") / F.col("listed"), divergence).alias("word_share")
+    return sums.groupBy("key").agg(F.sqrt(F.greatest(F.min(divergence), F.lit(0.0))).alias("word_distance"), share)
 
 
 def usual_classes(docs: DataFrame) -> list[dict[str, float]]:
@@ -124,24 +129,26 @@ def class_distance(references: list[dict[str, float]]) -> Column:
     return F.sqrt(F.greatest(least, F.lit(0.0)))
 
 
-def judge(docs: DataFrame, carry: list[str], farthest_words: float = 0.52, farthest_classes: float = 0.3, least_words: int = 50) -> DataFrame:
-    """``doc``, the counts, ``base_failed``, both distances and ``kept``.
+def judge(docs: DataFrame, carry: list[str], farthest_words: float = 0.42, farthest_classes: float = 0.3, least_words: int = 50, least_share: float = 0.25) -> DataFrame:
+    """``doc``, the counts, ``base_failed``, both distances, ``word_share`` and ``kept``.
 
     Null and empty texts fail the base rule, as do texts under ``least_words`` words and those
-    of which more than half lies in repeated windows. Equal texts get equal results.
+    of which more than half lies in repeated windows. A text with less than ``least_share`` of
+    its language's usual share of common words is not kept: few of them are near the language
+    by distance alone, as most words of any text are others. Equal texts get equal results.
     """
     counts = text_counts(docs, carry)
     distances = word_distances(docs, common_words(docs))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counts.join(distances, "key", "left").withColumns(
-        {"base_failed": failed, "word_distance": F.coalesce("word_distance", F.lit(1.0)), "class_distance": class_distance(usual_classes(docs))}
+        {"base_failed": failed, "word_distance": F.coalesce("word_distance", F.lit(1.0)), "word_share": F.coalesce("word_share", F.lit(0.0)), "class_distance": class_distance(usual_classes(docs))}
     )
-    near = (F.col("word_distance") <= farthest_words) & (F.col("class_distance") <= farthest_classes)
+    near = (F.col("word_distance") <= farthest_words) & (F.col("word_share") >= least_share) & (F.col("class_distance") <= farthest_classes)
     return judged.withColumn("kept", ~F.col("base_failed") & near)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "word_distance", "class_distance"]
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "word_distance", "word_share", "class_distance"]
     return judge(docs, carry=["doc_id"]).select("doc.doc_id", *columns)
