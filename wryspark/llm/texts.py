@@ -30,11 +30,14 @@ def map_texts(
     """
     ship_package(df.sparkSession)
     carried = [df[f"`{c}`"] for c in carry] or [F.lit(None).cast("int").alias("none")]
-    packed = df.select(F.struct(*carried).alias("row"), df[f"`{text}`"].alias("text"))
+    row = F.struct(*carried).alias("row")
+    # A carried text is read from the packed row, so it is sent once.
+    packed = df.select(row) if text in carry else df.select(row, df[f"`{text}`"].alias("text"))
     names = ["row", *(f.name for f in fields)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *score(batch.column(1))], names=names)
+            texts = batch.column(0).field(text) if text in carry else batch.column(1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *score(texts)], names=names)
 
     return packed.mapInArrow(run, StructType([packed.schema["row"], *fields]))
