@@ -4,10 +4,10 @@ Equal sets are one node from the start, so copies cost nothing further. For the
 
 1. Index lists by position. In a common order of shingles, rare ones first, two linked sets
    share one of their first shingles; a list holds the sets that have its shingle at such a
-   position. Later positions are never listed. Lists are sorted by set size, and broken
-   where the step to the next size is too large for a link.
+   position. Later positions are never listed. Lists are sorted by set size. A position says
+   how large a partner can be, so whole stretches of a list are skipped (``ListWalk``).
 2. Sets that meet in a list are gathered into candidate clusters. Only sets with such a
-   partner travel, and of equal sets one goes on; everything else stays where it lies.
+   partner travel, and of equal sets one row sends its own; everything else stays where it lies.
 3. A cluster is joined exactly. One set's overlaps with all others are counted from posting
    lists; those of a similar set follow from them by counting only the shingles in which the
    two differ. Sets whose links can no longer change a component are skipped.
@@ -18,7 +18,7 @@ its own. Only a spanning forest of links leaves a task, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,6 @@ from wryspark.llm.texts import map_texts, read_table
 from wryspark.operators.joins import lookup_join
 from wryspark.session import checkpoint_root, ship_package
 
-_FILTER_BITS = 24
 _COUNT_BITS = 24
 _COUNT_CHUNK = 1 << 16
 
@@ -154,9 +153,45 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return table.reshape(-1)
 
 
-def _candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges between sets that meet in an index list: each to the first of its list."""
-    frequency = _frequencies(texts, width)
+def farthest_size(size: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
+    """Size of the largest set that can still be linked if the first common shingle is at ``place``."""
+    return (100 + percent) * (size - place) // percent - size
+
+
+class ListWalk:
+    """Walks through index lists sorted by key and set size, and links each set to one it may match.
+
+    Two entries of a list can match if each one's position allows the other's size. Of the
+    earlier entries small enough for a new one, that with the farthest reach decides: if it
+    does not reach the new entry, no other does, and the whole stretch of the list is skipped.
+    If several reach it, they reach one another too, so one link is enough.
+    """
+
+    def __init__(self) -> None:
+        # The entries of the list at hand that reached farther than all before them.
+        self.steps = [np.zeros(0, np.int64)] * 4
+
+    def links(self, key: np.ndarray, size: np.ndarray, far: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(key):
+            return node, node
+        same = self.steps[0] == key[0]
+        old = int(same.sum())
+        key, size, far, node = (np.concatenate([step[same], new]) for step, new in zip(self.steps, (key, size, far, node), strict=True))
+        group = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])]) << 32
+        reach = np.maximum.accumulate(group + far)
+        farther = np.append(True, reach[1:] > reach[:-1])
+        best = np.maximum.accumulate(np.where(farther, np.arange(len(key)), 0))
+        at = np.minimum(np.searchsorted(group + size, group + np.minimum(size, far), "right"), np.arange(len(key))) - 1
+        met = np.flatnonzero((at >= 0) & (reach[at] >= group + size))
+        met = met[met >= old]
+        steps = farther & (group == group[-1])
+        self.steps = [column[steps] for column in (key, size, far, node)]
+        return node[met], node[best[at[met]]]
+
+
+def index_candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges between sets that may match by the positions of a shingle that both begin with."""
+    frequency = _frequencies(texts.select("text"), width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -172,52 +207,55 @@ def _candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     nodes.append(node)
                     sizes.append(len(own))
                 n = [len(k) for k in keys[1:]]
-                columns = [np.concatenate(keys).view(np.int64), np.repeat(np.array(sizes, np.int32), n), np.repeat(np.array(nodes, np.int64), n)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "size", "node"])
+                place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, n)])
+                size = np.repeat(np.array(sizes, np.int64), n)
+                far = farthest_size(size, place, percent)
+                columns = [np.concatenate(keys).view(np.int64), size.astype(np.int32), far.astype(np.int32), np.repeat(np.array(nodes, np.int64), n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "size", "far", "node"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_size, last_first = None, 0, 0
+        walk = ListWalk()
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, size, node = (c.to_numpy().astype(np.int64) for c in batch.columns)
-            before = np.concatenate([[last_size], size[:-1]])
-            new = before * 100 < percent * size
-            new[1:] |= key[1:] != key[:-1]
-            new[0] |= last_key is None or key[0] != last_key
-            at = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
-            first = np.where(at >= 0, node[at], last_first)
-            last_key, last_size, last_first = key[-1], size[-1], first[-1]
-            apart = first != node
-            pairs = np.unique(np.stack([node[apart], first[apart]], 1), axis=0)
+            a, b = walk.links(*(c.to_numpy().astype(np.int64) for c in batch.columns))
+            pairs = np.unique(np.stack([a[a != b], b[a != b]], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    lists = texts.mapInArrow(index, "key long, size int, node long").repartition("key").sortWithinPartitions("key", "size", "node")
+    lists = texts.select("text").mapInArrow(index, "key long, size int, far int, node long").repartition("key").sortWithinPartitions("key", "size", "node")
     return lists.mapInArrow(meet, "a long, b long")
 
 
-def _membership(nodes: DataFrame) -> np.ndarray:
-    """A bit for each slot of hash values that holds a node: of fixed size, whatever the table's."""
-    slots = nodes.select(F.shiftrightunsigned("node", 64 - _FILTER_BITS).alias("slot"))
-    bits = F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")
-    rows = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(bits).toPandas()
-    table = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
+def _sent_rows(clusters: DataFrame) -> np.ndarray:
+    """A bit for each slot of hash values in which a row that is to send its set falls.
+
+    There are about 16 slots for each such row, up to 2**27 (16 MB) in all.
+    """
+    bits = min(max((16 * clusters.count()).bit_length(), 10), 27)
+    slots = clusters.select(F.shiftrightunsigned(F.col("node").bitwiseXOR(F.col("sender")), 64 - bits).alias("slot"))
+    word = F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")
+    rows = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(word).toPandas()
+    table = np.zeros(1 << (bits - 5), np.uint32)
     table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
     return table
 
 
 def _clustered_sets(texts: DataFrame, clusters: DataFrame, width: int) -> DataFrame:
-    """``node`` and ``shingles`` of the sets that have a candidate partner, each set once."""
-    table = _membership(clusters)
+    """``node`` and ``shingles`` of the sets in ``clusters``, sent by one row of each.
+
+    ``clusters`` names that row's ``sender`` hash. A few other rows pass the table too; the
+    sets they send are copies, or are dropped by the join that follows.
+    """
+    table = _sent_rows(clusters)
+    shift = 64 - (len(table).bit_length() + 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            for _, data, offsets in hashing.pieces(batch.column(0)):
+            senders = batch.column(1).to_numpy()
+            for row, data, offsets in hashing.pieces(batch.column(0)):
                 nodes, sets = [], []
-                for own in shingle_sets(data, offsets, width):
+                for sender, own in zip(senders[row : row + len(offsets) - 1].tolist(), shingle_sets(data, offsets, width), strict=True):
                     node = node_of(own)
-                    slot = (node & ((1 << 64) - 1)) >> (64 - _FILTER_BITS)
+                    slot = ((node ^ sender) & ((1 << 64) - 1)) >> shift
                     if len(own) and node not in seen and int(table[slot >> 5]) >> (slot & 31) & 1:
                         seen.add(node)
                         nodes.append(node)
@@ -226,21 +264,26 @@ def _clustered_sets(texts: DataFrame, clusters: DataFrame, width: int) -> DataFr
                 flat = np.concatenate([np.zeros(0, np.int64), *sets])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], names=["node", "shingles"])
 
-    # Tasks that read copies each send the set; blocks are sized by distinct sets.
-    return texts.mapInArrow(run, "node long, shingles array<long>").repartition("node").dropDuplicates(["node"])
+    return texts.select("text", "sender").mapInArrow(run, "node long, shingles array<long>")
+
 
+def linked_nodes(texts: DataFrame, nodes: DataFrame, candidates: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
+    """``node`` and ``root`` of every set that has a link to a different set.
 
-def linked_nodes(texts: DataFrame, nodes: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
-    """``node`` and ``root`` of every set that has a link to a different set."""
-    clusters = components(_candidates(texts, width, percent)).withColumnRenamed("root", "cluster")
-    weights = clusters.join(nodes.where("node is not null").groupBy("node").agg(F.max("size").alias("size")), "node")
+    ``candidates`` are edges (``a``, ``b``) whose components hold all sets that could be
+    linked; within these the sets themselves are compared. ``sender`` identifies a row in both
+    ``texts`` and ``nodes``: one row of each set sends it.
+    """
+    found = components(candidates).withColumnRenamed("root", "cluster")
+    chosen = nodes.where("node is not null").groupBy("node").agg(F.max("size").alias("size"), F.min("sender").alias("sender"))
+    clusters = found.join(chosen, "node").checkpoint()
     blocks = F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks")
-    cut = clusters.join(weights.groupBy("cluster").agg(blocks), "cluster").checkpoint()
+    cut = clusters.join(clusters.groupBy("cluster").agg(blocks), "cluster").select("node", "cluster", "blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     # The sets are the bulk here: while the clusters' table is small, it goes to them.
     dealt = (
-        lookup_join(_clustered_sets(texts, cut, width), cut, "node", how="inner", max_broadcast_rows=1_000_000)
+        lookup_join(_clustered_sets(texts, clusters, width), cut, "node", how="inner", max_broadcast_rows=1_000_000)
         .select("node", "shingles", "cluster", own.alias("own"), other)
         .select("node", "shingles", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
@@ -260,19 +303,28 @@ def linked_nodes(texts: DataFrame, nodes: DataFrame, width: int, percent: int, b
 
 
 def similar_groups(
-    docs: DataFrame, carry: list[str], order_by: str, text: str = "text", width: int = 3, percent: int = 90, block_shingles: int = 4_000_000
+    docs: DataFrame,
+    carry: list[str],
+    order_by: str,
+    text: str = "text",
+    width: int = 3,
+    percent: int = 90,
+    block_shingles: int = 4_000_000,
+    find: Callable[[DataFrame, int, int], DataFrame] = index_candidates,
 ) -> DataFrame:
     """``row`` (the ``carry`` columns), ``size`` of its set and ``first``: the least ``order_by`` of its group.
 
     A text of fewer words than ``width`` has one shingle, all its words. Null texts and texts
     without words have an empty set and are alone. Repeated rows are linked like any copies.
+    ``find`` names the candidates among the ``text`` column's sets.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    nodes = _nodes(docs, text, carry, width).checkpoint()
-    texts = docs.select(docs[f"`{text}`"].alias("text"))
-    roots = linked_nodes(texts, nodes, width, percent, block_shingles)
+    nodes = _nodes(docs, text, carry, width).withColumn("sender", F.xxhash64("row")).checkpoint()
+    sender = F.xxhash64(F.struct(*(docs[f"`{c}`"] for c in carry))).alias("sender")
+    texts = docs.select(docs[f"`{text}`"].alias("text"), sender)
+    roots = linked_nodes(texts, nodes, find(texts, width, percent), width, percent, block_shingles)
     key = F.coalesce("root", "node").alias("group")
     named = nodes.join(roots, "node", "left").select("row", "size", key)
     least = named.where("group is not null").groupBy("group").agg(F.min(f"row.`{order_by}`").alias("first"))
