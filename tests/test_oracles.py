@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from conftest import as_multiset, duck
-from wryspark.plans import batching, loading, naive_bayes, profiles, splits, tokens, vocabulary
+from wryspark.plans import batching, loading, naive_bayes, profiles, splits, tokens, validation, vocabulary
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "wryspark" / "plans" / "sql"
 
@@ -56,6 +56,9 @@ JOBS = {
     "nb_scores": naive_bayes.nb_scores_job,
     "nb_submission": naive_bayes.nb_submission,
     "nb_submission_stopwords": naive_bayes.nb_submission_stopwords,
+    "text_setting_search": validation.text_setting_search,
+    "suspect_labels": validation.suspect_labels,
+    "monthly_backtest": validation.monthly_backtest,
     "nb_top_terms_per_class": naive_bayes.nb_top_terms_per_class,
 }
 
