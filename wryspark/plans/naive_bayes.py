@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from wryspark.functions.text import fill_missing_text
 from wryspark.operators.naive_bayes import NaiveBayesModel, nb_fit, nb_scores
 from wryspark.operators.vocab import count_vocabulary
 from wryspark.plans.common import (
@@ -18,7 +19,9 @@ from wryspark.plans.common import (
     with_word_tokens,
 )
 from wryspark.session import fresh_dir
+from wryspark.sources.comments import labeled_rows
 from wryspark.sources.submission import read_submission, write_submission
+from wryspark.sources.tsv import read_tsv, with_positions
 
 
 def _holdout_predictions(
@@ -98,11 +101,14 @@ def fit_full_model(
 ) -> tuple[NaiveBayesModel, list | None]:
     """Naive Bayes fitted on every valid labelled row."""
     words = stop_words_or_none(spark, data_dir, stop_words)
-    rows = with_word_tokens(labeled(spark, data_dir), words)
-    vocab = materialize(count_vocabulary(rows, min_df=2, numbered=numbered))
-    model = nb_fit(rows, vocab)
+    return fit_on(with_word_tokens(labeled(spark, data_dir), words), numbered), words
+
+
+def fit_on(rows: DataFrame, numbered: bool = False) -> NaiveBayesModel:
+    """The model of ``rows`` (label, tokens) over the terms found in at least two of them."""
+    model = nb_fit(rows, materialize(count_vocabulary(rows, min_df=2, numbered=numbered)))
     model.table = materialize(model.table)
-    return model, words
+    return model
 
 
 def nb_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,6 +149,22 @@ def nb_submission_stopwords(spark: SparkSession, data_dir: str, out_dir: str | N
     return _submission(spark, data_dir, True, out_dir)
 
 
+def label_tsv(spark: SparkSession, labeled_path: str, unlabeled_path: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on one TSV file or folder and label another; ids are the row positions of the second.
+
+    The first needs the columns ``label`` and ``comment``, the second ``comment``. Rows whose
+    label is not 0 or 1 are left out. Writes id,label CSV and returns what it says.
+    """
+    known = labeled_rows(read_tsv(spark, labeled_path, "label string, comment string"))
+    model = fit_on(materialize(with_word_tokens(known).select("label", "tokens")))
+    rows = with_positions(read_tsv(spark, unlabeled_path, "comment string", source=True))
+    rows = rows.withColumn("comment", fill_missing_text("comment"))
+    labels = nb_scores(with_word_tokens(rows), model, key="id").select("id", F.col("prediction").alias("label"))
+    path = out_dir or fresh_dir(spark, "tsv_submission")
+    write_submission(labels, path)
+    return read_submission(spark, path)
+
+
 def nb_top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k terms with the largest log-probability ratio for each class.
 

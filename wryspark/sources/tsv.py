@@ -7,8 +7,15 @@ so 'NA', 'null', '' and null all come back apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from wryspark.session import checkpoint_root
 
 TSV_OPTIONS = {
     "sep": "\t",
@@ -42,7 +49,48 @@ def write_tsv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read TSV with a header; columns bind by its names, in any order."""
-    rows = spark.read.options(**READ_OPTIONS).csv(path)
-    return rows.select(*(rows[f"`{f.name}`"].cast(f.dataType) for f in StructType.fromDDL(schema)))
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their column names: a row for each file reaches the driver."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    placed = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in placed.groupBy("file").agg(F.min_by("value", "place").alias("header")).orderBy("file").collect():
+        names = next(csv.reader([row["header"].lstrip("\ufeff")], delimiter="\t"), [])
+        found.setdefault(tuple(names), []).append(unquote(row["file"]))
+    return found
+
+
+def read_tsv(spark: SparkSession, path: str, schema: str, source: bool = False) -> DataFrame:
+    """Read a TSV file or folder; columns bind by each file's own header, in any order.
+
+    Other columns are left out; a file without one of ``schema`` is an error that names both.
+    With ``source``, ``file`` and ``place`` say where a record comes from; places rise by one
+    within a file. Records may span lines, so a file is one task.
+    """
+    fields = StructType.fromDDL(schema).fields
+    tables = []
+    for names, files in _headers(spark, path).items():
+        missing = [f.name for f in fields if f.name not in names]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in the header of {files[0]}")
+        rows = spark.read.options(**READ_OPTIONS).schema(StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])).csv(files)
+        where = [F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")] if source else []
+        tables.append(rows.select(*(F.col(f"c{names.index(f.name)}").cast(f.dataType).alias(f.name) for f in fields), *where))
+    if not tables:
+        return spark.createDataFrame([], StructType.fromDDL(schema + (", file string, place long" if source else "")))
+    return reduce(DataFrame.unionAll, tables)
+
+
+def with_positions(rows: DataFrame, name: str = "id") -> DataFrame:
+    """Number records from 0 in the order of their files' paths, then of the records in each.
+
+    ``rows`` comes from ``read_tsv`` with ``source`` and is written once, so places stay as they
+    were read. Only a row for each file is counted on.
+    """
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    # Places of one file are consecutive: a task reads it from its first record to its last.
+    files = rows.groupBy("file").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = rows.join(F.broadcast(files.select("file", "first", before.alias("before"))), "file")
+    return placed.withColumn(name, F.col("before") + F.col("place") - F.col("first")).drop("file", "place", "first", "before")
