@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from wryspark.functions.text import fill_missing_text
+from wryspark.operators.labeler import comment_labeler
 from wryspark.operators.naive_bayes import NaiveBayesModel, nb_fit, nb_scores
 from wryspark.operators.vocab import count_vocabulary
 from wryspark.plans.common import (
@@ -19,7 +21,7 @@ from wryspark.plans.common import (
     with_word_tokens,
 )
 from wryspark.session import fresh_dir
-from wryspark.sources.comments import labeled_rows
+from wryspark.sources.comments import first_replies, labeled_rows, read_unlabeled_comments
 from wryspark.sources.submission import read_submission, write_submission
 from wryspark.sources.tsv import read_tsv, with_positions
 
@@ -165,6 +167,23 @@ def label_tsv(spark: SparkSession, labeled_path: str, unlabeled_path: str, out_d
     return read_submission(spark, path)
 
 
+def saved_labeler_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(id, label, parent_label): whether each unlabelled comment and the one it answers are ironic.
+
+    The labeller is saved with its text steps and restored in a new session, which reads
+    nothing else but the comments to label.
+    """
+    path = out_dir or fresh_dir(spark, "labeler")
+    comment_labeler().fit(labeled(spark, data_dir)).save(path)
+    later = spark.newSession()
+    restored = PipelineModel.read().session(later).load(path)
+    replies = first_replies(read_unlabeled_comments(later, data_dir))
+    each = F.explode(F.array(F.struct(F.lit(False).alias("parent"), "comment"), F.struct(F.lit(True).alias("parent"), F.col("parent_comment").alias("comment"))))
+    judged = restored.transform(replies.select("id", each.alias("text")).select("id", "text.*"))
+    own = lambda parent: F.max(F.when(F.col("parent") == parent, F.col("prediction")))
+    return judged.groupBy("id").agg(own(False).alias("label"), own(True).alias("parent_label"))
+
+
 def nb_top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k terms with the largest log-probability ratio for each class.
 

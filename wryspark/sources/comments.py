@@ -124,3 +124,13 @@ def unlabeled_rows(raw: DataFrame) -> DataFrame:
         F.col("_first.ingested_at").alias("ingested_at"),
         F.col("n_deliveries"),
     )
+
+
+def first_replies(raw: DataFrame) -> DataFrame:
+    """(id, comment, parent_comment) of each comment's first delivery, texts as stored.
+
+    Deliveries that tie go by comment, then by parent comment, nulls first.
+    """
+    text = lambda name: [F.col(name).isNotNull().alias(f"_has_{name}"), F.col(name)]
+    first = F.min(F.struct("ingested_at", *text("comment"), *text("parent_comment"))).alias("first")
+    return raw.groupBy(F.col("comment_id").alias("id")).agg(first).select("id", "first.comment", "first.parent_comment")
