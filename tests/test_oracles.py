@@ -37,6 +37,7 @@ JOBS = {
     "batch_padding_waste": batching.batch_padding_waste,
     "padded_batches": batching.padded_batches,
     "shuffled_training_batches": batching.shuffled_training_batches,
+    "reply_pair_batches": batching.reply_pair_batches,
     "review_corpus_batches": batching.review_corpus_batches,
     "token_length_profile": profiles.token_length_profile,
     "split_text_leakage": profiles.split_text_leakage,

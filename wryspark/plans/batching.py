@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wryspark.functions.hashing import hash_order_key
-from wryspark.functions.text import punct_tokens, whitespace_tokens
+from wryspark.functions.text import fill_missing_text, pad_to_min, punct_tokens, whitespace_tokens
 from wryspark.operators.batching import batch_padding, length_batches as cut_by_length, pad_batches, shuffled_batches
 from wryspark.operators.encode import encode_tokens
 from wryspark.operators.ranking import global_rank
@@ -72,3 +74,31 @@ def review_corpus_batches(spark: SparkSession, data_dir: str, batch_size: int =
     return ranked.select(
         "path", "split", "label", "n_tokens", F.floor((F.col("_r") - 1) / batch_size).cast("long").alias("batch_id")
     )
+
+
+def padded_punct_tokens(text: Column) -> Column:
+    """Punct tokens, padded to the widest filter of the n-gram models."""
+    return pad_to_min(punct_tokens(text), 5)
+
+
+def reply_pair_batches(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: Callable[[Column], Column] = padded_punct_tokens,
+    sort_key: Column | None = None,
+    batch_size: int = 32,
+) -> DataFrame:
+    """Validation and test comments with the comments they answer, in batches of similar length.
+
+    ``tokenizer`` turns a text column into one of token lists; ``sort_key`` may use
+    ``n_comment`` and ``n_parent``, their lengths, and any column of the table (default: the
+    sum of both lengths). Either may hold a pandas UDF.
+    """
+    n_tokens = lambda name: F.size(tokenizer(fill_missing_text(name))).cast("int").alias(f"n_{name.split('_')[0]}")
+    parts = three_way_parts(spark, data_dir, fill=False).where(F.col("split").isin("valid", "test"))
+    counted = parts.select("*", n_tokens("comment"), n_tokens("parent_comment"))
+    key = F.col("n_comment") + F.col("n_parent") if sort_key is None else sort_key
+    batched = cut_by_length(counted, key, ["comment_id", "comment", "parent_comment"], batch_size, group_by=["split"])
+    batch = Window.partitionBy("split", "batch_id")
+    widths = [F.max(f"n_{name}").over(batch).alias(f"{name}_width") for name in ("comment", "parent")]
+    return batched.select("split", "comment_id", "batch_id", "n_comment", "n_parent", *widths)
