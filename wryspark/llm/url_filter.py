@@ -27,6 +27,10 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+# Characters that are kept beside a to z; all others are one. The hyphen comes last, as it
+# would name a range elsewhere.
+_MARKS = "0/.:?=&%#+_-"
+_ALPHABET = 26 + len(_MARKS) + 1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,7 +55,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 def _characters(urls: DataFrame) -> DataFrame:
     """A row for each position of each URL, with the characters up to there (at most ``LONGEST``)."""
-    folded = F.regexp_replace(F.regexp_replace(F.lower("url"), "[0-9]", "0"), r"[^a-z0/.\\-_:?=&%#+]", "*")
+    folded = F.regexp_replace(F.regexp_replace(F.lower("url"), "[0-9]", "0"), f"[^a-z{_MARKS}]", "*")
     padded = F.concat(F.repeat(F.lit("^"), F.lit(LONGEST - 1)), folded)
     at = F.explode(F.sequence(F.lit(1), F.length("padded") - (LONGEST - 1))).alias("at")
     rows = urls.withColumn("padded", padded).where(F.length("padded") >= LONGEST).select(*urls.columns, "padded", at)
@@ -73,7 +77,7 @@ def train(examples: DataFrame, least: int = 5) -> list[DataFrame]:
         gram = F.substring("gram", LONGEST - n + 1, n)
         counts = grams.groupBy(gram.alias("gram")).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
         context = Window.partitionBy(F.substring("gram", 1, n - 1))
-        share = lambda side: F.log((F.col(side) + 0.5) / (F.sum(side).over(context) + 0.5 * 39))
+        share = lambda side: F.log((F.col(side) + 0.5) / (F.sum(side).over(context) + 0.5 * _ALPHABET))
         ratio = counts.withColumns({"uses": F.sum(F.col("yes") + F.col("no")).over(context), f"ratio{n}": share("yes") - share("no")})
         models.append(ratio.where(F.col("uses") >= least).select(F.col("gram").alias(f"gram{n}"), f"ratio{n}"))
     return models
