@@ -136,15 +136,17 @@ def judge(docs: DataFrame, carry: list[str], farthest_words: float = 0.42, farth
     of which more than half lies in repeated windows. A text with less than ``least_share`` of
     its language's usual share of common words is not kept: few of them are near the language
     by distance alone, as most words of any text are others. Equal texts get equal results.
+    If no document names its language, there is nothing to compare with, and the base rule
+    alone decides.
     """
-    counts = text_counts(docs, carry)
+    counts, references = text_counts(docs, carry), usual_classes(docs)
     distances = word_distances(docs, common_words(docs))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counts.join(distances, "key", "left").withColumns(
-        {"base_failed": failed, "word_distance": F.coalesce("word_distance", F.lit(1.0)), "word_share": F.coalesce("word_share", F.lit(0.0)), "class_distance": class_distance(usual_classes(docs))}
+        {"base_failed": failed, "word_distance": F.coalesce("word_distance", F.lit(1.0)), "word_share": F.coalesce("word_share", F.lit(0.0)), "class_distance": class_distance(references)}
     )
     near = (F.col("word_distance") <= farthest_words) & (F.col("word_share") >= least_share) & (F.col("class_distance") <= farthest_classes)
-    return judged.withColumn("kept", ~F.col("base_failed") & near)
+    return judged.withColumn("kept", ~F.col("base_failed") & (near if references else F.lit(True)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
