@@ -50,12 +50,14 @@ def named_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     prints = hashing.substring_hashes(hashing.prefix_sums(data), begin, begin + PREFIX)
     width, n = length - PREFIX + 1, len(data) - length + 1
     keys = np.full(-(-len(prints) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    # The place breaks ties: of equal suffixes in one window, the first is named.
-    keys[: len(prints)] = (prints & ~_PLACE) | begin.astype(np.uint64)
+    # The place breaks ties: of equal suffixes in one window, the first is named. Its last bits
+    # are enough, as a window is short; so texts may be of any length.
+    keys[: len(prints)] = (prints & ~_PLACE) | (begin.astype(np.uint64) & _PLACE)
     blocks = keys.reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    named = (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & _PLACE).astype(np.int64)
+    least = np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
+    named = begin[:n] + ((least - begin[:n].astype(np.uint64)) & _PLACE).astype(np.int64)
     inside = np.zeros(n + 1, np.int64)
     long = np.diff(offsets) >= length
     np.add.at(inside, offsets[:-1][long], 1)
