@@ -1,14 +1,19 @@
 """Corpus preparation on small made-up tables with odd rows, against brute force."""
 
+import hashlib
+import os
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate, permutations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.functions import lit
 
-from wryspark.llm import decontaminate, jaccard_join, language_id, mixing, quality, quotes, repeats, sharding, toxicity, url_filter
+from wryspark.llm import decontaminate, filter_audit, jaccard_join, language_id, minhash_tables, mixing, quality, quotes, repeats, sharding, token_alignment, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,10 +128,13 @@ def test_classifier_learns_from_toxic_and_unlabelled_texts(spark, docs):
     rng = np.random.default_rng(0)
     plain = [" ".join(rng.choice(["tree", "river", "stone", "cloud", "bread", "lamp"], 30)) for _ in range(600)]
     toxic = [f"{t} {rng.choice(['grumblewort', 'snarlfax'])}" for t in plain[:200]]
-    model = toxicity.fit_nnpu(pa.array(toxic[:150]), pa.array(plain[200:] + toxic[150:190]), prior=0.1, max_features=100)
+    table = [(i, t, int(i < 150)) for i, t in enumerate([*toxic[:150], *plain[200:], *toxic[150:190]])]
+    known = spark.createDataFrame(table, "doc_id long, text string, toxic int")
+    model = toxicity.train(known.drop("toxic"), known.where("doc_id < 150 or doc_id % 2 = 0").drop("text"), max_features=100)
     rows = spark.createDataFrame([(i, t) for i, t in enumerate([*toxic[190:], *plain[:10], "", None])], "doc_id long, text string")
     scores = {r["row"]["doc_id"]: r["score"] for r in toxicity.score_texts(rows, model, carry=["doc_id"]).collect()}
     assert all((scores[i] >= 0.5) == (i < 10) for i in range(22))
+    assert toxicity.score_texts(rows.limit(0), model, carry=["doc_id"]).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == docs.count()
 
@@ -258,11 +266,37 @@ def test_quotations_find_the_message_they_come_from(spark):
     assert found[6]["reply_to"] == 1 and found[7]["reply_to"] == 3
 
 
-def test_copies_in_many_tasks_are_one_set(spark, docs):
-    texts = docs.select("text")
-    nodes = jaccard_join._nodes(docs, "text", ["doc_id"], 3).where("node is not null").select("node").distinct().cache()
-    sets = jaccard_join._clustered_sets(texts.unionAll(texts).unionAll(texts), nodes, 3)
-    assert sets.count() == nodes.count()
+def test_one_row_sends_the_set_of_all_copies(spark):
+    # Made-up texts, each in 40 rows that lie in different tasks.
+    rows = spark.range(2000).selectExpr("id doc_id", "concat('these are the made up words of text ', id % 50) text", "xxhash64(id) sender").repartition(8)
+    nodes = jaccard_join._nodes(rows, "text", ["sender"], 3).selectExpr("node", "row.sender")
+    clusters = nodes.groupBy("node").agg({"sender": "min"}).toDF("node", "sender").cache()
+    assert clusters.count() == 50
+    sent = jaccard_join._clustered_sets(rows, clusters, 3)
+    assert sent.select("node").distinct().count() == 50 and sent.count() < 250
+
+
+def test_index_lists_link_every_pair_that_positions_allow():
+    rng = np.random.default_rng(4)
+    entries = np.array(sorted((int(k), int(s), int(rng.integers(s // 2, s * 5 // 4))) for k, s in zip(rng.integers(0, 6, 400), rng.integers(1, 60, 400), strict=True)))
+    key, size, far = entries.T
+    node = np.arange(len(key))
+    group = node.copy()
+
+    def join(a, b, group):
+        group[group == group[a]] = group[b]
+
+    for i in node:
+        for j in node[:i][key[:i] == key[i]]:
+            if size[j] <= far[i] and size[i] <= far[j]:
+                join(i, j, group)
+    for step in (7, 1000):
+        walk, found = jaccard_join.ListWalk(), node.copy()
+        for at in range(0, len(key), step):
+            part = slice(at, at + step)
+            for a, b in zip(*walk.links(key[part], size[part], far[part], node[part]), strict=True):
+                join(a, b, found)
+        assert len(set(zip(group.tolist(), found.tolist(), strict=True))) == len(set(group.tolist())) == len(set(found.tolist()))
 
 
 def test_texts_without_the_words_of_a_language_are_not_kept(spark):
@@ -274,3 +308,122 @@ def test_texts_without_the_words_of_a_language_are_not_kept(spark):
     rows = [(i, t, "en") for i, t in enumerate(good)] + [(40, " ".join([*letters(199), "the"]), None)]
     found = {r["doc"]["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), carry=["doc_id"]).collect()}
     assert found == {i: i < 40 for i in range(41)}
+
+
+def test_quality_without_languages_is_the_base_rule(docs):
+    found = quality.judge(docs.withColumn("lang", lit(None).cast("string")), carry=["doc_id"]).collect()
+    assert all(r["kept"] != r["base_failed"] for r in found) and any(r["kept"] for r in found)
+
+
+def test_urls_keep_their_marks(spark):
+    urls = spark.createDataFrame([("a-b_c.org/x?y=1&z#%+:9\\]^é",)], "url string")
+    grams = url_filter._characters(urls).collect()
+    assert "".join(r["gram"][-1] for r in grams) == "a-b_c.org/x?y=0&z#%+:0****"
+
+
+def test_places_far_into_a_text_are_told_apart(monkeypatch):
+    data = np.random.default_rng(8).integers(97, 123, 6000).astype(np.uint8)
+    offsets = np.array([0, 6000])
+    whole = repeats.named_suffixes(data, offsets, 200)
+    monkeypatch.setattr(repeats, "_PLACE", np.uint64((1 << 10) - 1))
+    assert all(np.array_equal(a, b) for a, b in zip(whole, repeats.named_suffixes(data, offsets, 200), strict=True))
+
+
+def test_minhash_tables_equal_all_pairs(docs, empty):
+    rows = docs.collect()
+    sets = [shingles(r["text"], 5) for r in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    least = {g: min((rows[i]["doc_id"] for i, h in enumerate(group) if h == g and rows[i]["doc_id"] is not None), default=None) for g in set(group)}
+    expected = Counter((r["doc_id"], len(s), least[g]) for r, s, g in zip(rows, sets, group, strict=True))
+    found = minhash_tables.near_duplicates(docs, carry=["doc_id"], order_by="doc_id").collect()
+    assert Counter((r["row"]["doc_id"], r["size"], r["first"]) for r in found) == expected
+    assert minhash_tables.near_duplicates(empty, carry=["doc_id"], order_by="doc_id").count() == 0
+
+
+def test_table_keys_meet_as_often_as_stated():
+    rng = np.random.default_rng(6)
+    met = 0
+    for _ in range(300):
+        every = rng.integers(0, 1 << 63, 215, dtype=np.uint64) * np.uint64(2)
+        # 185 of 215 shingles are common to both sets: a similarity of 0.86.
+        a, b = every[:200], every[15:]
+        keys = minhash_tables.table_keys(np.concatenate([a, b]), np.array([0, 200]), 9, 3)
+        assert keys.shape == (2, 81)
+        met += bool(np.any(keys[0] == keys[1]))
+    assert met >= 298
+
+
+def test_filters_in_every_order_equal_brute_force(spark, docs, empty, tmp_path):
+    rows = docs.collect()
+    labels = [(i, i % 2, int(i % 5 == 0)) for i in range(0, 50, 2)] + [(0, 0, 0), (None, 1, 1), (3, None, None)]
+    known = {i: (any(q == 1 for j, q, _ in labels if j == i), any(t == 1 for j, _, t in labels if j == i)) for i, _, _ in labels if i is not None}
+    expected = Counter()
+    for r in rows:
+        text = r["text"] or ""
+        words = WORD.findall(text)
+        copy = r["doc_id"] is not None and any((o["text"] or "") == text and o["doc_id"] is not None and o["doc_id"] < r["doc_id"] for o in rows)
+        fails = [len(words) < 200, 100 * len(set(words)) < 50 * len(words), 100 * len(re.findall("[A-Z]", text)) > 3 * len(text), bool(re.search("[#$%&*|]", text)), copy]
+        good, toxic = known.get(r["doc_id"], (False, False))
+        for order in permutations(range(5)):
+            gone = False
+            for step, i in enumerate(order, 1):
+                taken, late = fails[i] and not gone, fails[i] and gone
+                gone |= fails[i]
+                cell = (r["lang"] or "", "".join("ABCDE"[k] for k in order), step)
+                values = {"rows": 1, "kept": not gone, "removed": taken, "redundant": late, "unique_fails": fails[i] and sum(fails) == 1, "good_lost": taken and good, "toxic_lost": taken and toxic}
+                expected.update({(*cell, name): int(value) for name, value in values.items()})
+                expected[cell[0], "ABCDE"[i], "shapley"] += taken
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = filter_audit.filter_interactions(spark, str(tmp_path)).collect()
+    assert len(found) == 120 * 5 * len({r["lang"] for r in rows})
+    for r in found:
+        assert all(r[m] == expected[r["part"], r["filter_order"], r["step"], m] for m in filter_audit.MEASURES)
+        assert r["shapley"] == expected[r["part"], r["filter_order"][r["step"] - 1], "shapley"]
+    assert filter_audit.mask_cells(empty, spark.read.parquet(f"{tmp_path}/labels.parquet")).count() == 0
+
+
+def test_tokens_of_two_vocabularies_line_up(spark, docs, tmp_path):
+    tokenizers, sentencepiece = pytest.importorskip("tokenizers"), pytest.importorskip("sentencepiece")
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    bytes_model = tokenizers.Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))
+    bytes_model.encode_special_tokens = True
+    pieces = sentencepiece.SentencePieceProcessor(model_file=str(folder / "piece_bpe_32k.model"))
+    letters, names = token_alignment._byte_letters(), {i: t for t, i in bytes_model.get_vocab().items()}
+    # Made-up texts with special tokens' names, odd spaces and a character that stands for a space.
+    odd = ["<|endoftext|> <s> </s>", " a  b\u00a0 c\u3000 d\r\n\t e ", "a\u2581b c", "don't  1234 ...", " ", "\u0627\u0644 \u4e2d\u6587 \U0001f600 x"]
+    table = docs.select("doc_id", "text").unionAll(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")).cache()
+    aligned, linked = [], Counter()
+    for row in table.collect():
+        text, ends, groups, links = row["text"], [], [], []
+        a = bytes_model.encode(f" {text}", add_special_tokens=False).ids if text else []
+        b = pieces.encode(text) if text else []
+        for ids, spell in ((a, lambda i: bytes(letters[c] for c in names[i])), (b, lambda i: bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("\u2581", " ").encode())):
+            joined = list(accumulate(map(spell, ids)))
+            ends.append({len(part): k for k, part in enumerate(joined, 1)})
+            if text and joined[-1] != f" {text}".encode():
+                a, b = [], []
+        if a:
+            i = j = 0
+            for end in sorted(ends[0].keys() & ends[1].keys()):
+                groups.append("|".join(",".join(map(str, ids)) for ids in (a[i : ends[0][end]], b[j : ends[1][end]])))
+                i, j = ends[0][end], ends[1][end]
+                links.append((a[i - 1], b[j - 1]))
+        linked.update(links)
+        aligned.append((row["doc_id"], len(a), len(b), groups, links))
+    best = {b: max(n for (_, other), n in linked.items() if other == b) for b in {b for _, b in linked}}
+    expected = Counter(
+        (i, n_a, n_b, len(g), len(g), sum(linked[x] == best[x[1]] for x in links), sum(linked[x] for x in links), hashlib.sha256(";".join(g).encode()).hexdigest() if g else "")
+        for i, n_a, n_b, g, links in aligned
+    )
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    assert Counter(map(tuple, token_alignment.document_alignment(spark, str(tmp_path)).collect())) == expected
+    models = (folder / "byte_bpe_50k.json").read_bytes(), (folder / "piece_bpe_32k.model").read_bytes()
+    whole = token_alignment.align_tokens(table.where("doc_id < 3"), *models, carry=["doc_id"]).collect()
+    assert all(sum(r["a_sizes"]) == len(r["a"]) and sum(r["b_sizes"]) == len(r["b"]) for r in whole)
+    assert token_alignment.align_tokens(table.limit(0), *models, carry=[]).count() == 0

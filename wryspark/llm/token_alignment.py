@@ -95,7 +95,10 @@ def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where each text begins, and each space after what is surely no white space."""
+    """Where each text begins, and each space after what is surely no white space.
+
+    A text's last space stays with the word before it: piece models give nothing for a space alone.
+    """
     before = np.zeros((3, len(data)), np.uint8)
     for i in range(3):
         before[i, i + 1 :] = data[: len(data) - i - 1]
@@ -103,6 +106,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # White space beyond ASCII takes two bytes from C2 or three from E1 to E3 on.
     solid = ((one > 0x20) & (one < 0x7F)) | ((one > 0x7F) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3)))
     solid &= data == 0x20
+    solid[offsets[1:] - 1] = False
     solid[offsets[:-1]] = True
     return np.flatnonzero(solid)
 
@@ -141,7 +145,7 @@ def common_ends(a: np.ndarray, b: np.ndarray, stretches: np.ndarray) -> tuple[np
     move together; the one at the smaller end moves on, and both do where they agree.
     """
     stop_a, stop_b = np.searchsorted(a, stretches, "right"), np.searchsorted(b, stretches, "right")
-    i, j = np.append(0, stop_a[:-1]), np.append(0, stop_b[:-1])
+    i, j = np.append(0, stop_a)[:-1], np.append(0, stop_b)[:-1]
     links_a, links_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     while True:
         going = (i < stop_a) & (j < stop_b)
