@@ -22,11 +22,13 @@ def map_texts(
     score: Callable[[pa.Array], Sequence[pa.Array]],
     fields: Sequence[StructField],
     carry: Sequence[str],
+    most_rows: int = 10_000,
 ) -> DataFrame:
     """``carry`` columns packed in a struct ``row``, then what ``score`` returns for each text.
 
     Packing keeps the results apart from columns of the same name in ``df``. There is no
-    shuffle: the texts pass through the tasks that read them.
+    shuffle: the texts pass through the tasks that read them. Where results are large,
+    ``most_rows`` keeps fewer of them in memory.
     """
     ship_package(df.sparkSession)
     carried = [df[f"`{c}`"] for c in carry] or [F.lit(None).cast("int").alias("none")]
@@ -36,7 +38,7 @@ def map_texts(
     names = ["row", *(f.name for f in fields)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, most_rows) for whole in batches for at in range(0, whole.num_rows, most_rows)):
             texts = batch.column(0).field(text) if text in carry else batch.column(1)
             yield pa.RecordBatch.from_arrays([batch.column(0), *score(texts)], names=names)
 

@@ -33,7 +33,7 @@ from wryspark.session import fresh_dir
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts are taken together up to this size: more words repeat, and more pointers move at once.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
 # A longer text is aligned in several stretches at once.
 STRETCH_BYTES = 2048
 _SPACE_MARK = "▁"
@@ -206,7 +206,7 @@ def align_tokens(
             return derive([_lists(np.zeros(0), np.zeros(1))] * 4)
         return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
-    return map_texts(docs, text, align, fields, carry)
+    return map_texts(docs, text, align, fields, carry, most_rows=500)
 
 
 @lru_cache(maxsize=1)
