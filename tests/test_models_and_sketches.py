@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
 from wryspark.functions.math import correct_col, log_loss_col
 from wryspark.operators.embeddings import random_embedding_matrix
@@ -194,3 +194,25 @@ def test_joined_embedding_scores_equal_broadcast_scores(spark, sf001, kind):
     for i, row in a.items():
         assert math.isclose(row["logit"], b[i]["logit"], rel_tol=1e-9, abs_tol=1e-9)
         assert row["label"] == b[i]["label"]
+
+
+def test_vectors_of_groups(spark):
+    """Every token gets its own vector, however the rows are grouped and cut."""
+    from wryspark.operators.encode import embed_sequences
+    from wryspark.operators.vector_groups import map_vectors
+
+    table = spark.createDataFrame([(i, [float(i), -float(i)]) for i in range(50)], "token_id int, vector array<float>")
+    lists = [[(i * k) % 60 for k in range(i % 7)] for i in range(300)] + [None, [], [3, None, 3], [7] * 500]
+    docs = spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>")
+    vector = lambda i: [0.0, 0.0] if i is None or i >= 50 else [float(i), -float(i)]
+    got = {r["id"]: r["embedded"] for r in embed_sequences(docs, table, "id").collect()}
+    assert got == {i: [vector(t) for t in ids or []] for i, ids in enumerate(lists)}
+
+    def sums(vectors, lengths):
+        ends = np.cumsum(lengths)
+        return [[float(vectors[end - n:end, 0].sum()) for n, end in zip(lengths, ends)]]
+
+    field = StructField("total", DoubleType())
+    small = map_vectors(docs, table, "token_ids", np.zeros(2, np.float32), sums, [field], chunk_tokens=5, group_tokens=20)
+    assert {r["id"]: r["total"] for r in small.collect()} == {i: sum(v[0] for v in rows) for i, rows in got.items()}
+    assert embed_sequences(docs.limit(0), table, "id").collect() == []

@@ -9,10 +9,14 @@ document, not one per token.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField
 
 from wryspark.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from wryspark.operators.vector_groups import map_vectors
 
 # A 100-float vector row is ~400 bytes: keep broadcast vector tables near 100 MB.
 VECTOR_BROADCAST_ROWS = 250_000
@@ -74,24 +78,21 @@ def doc_term_counts(
     return joined.select(key, *carry, "term_id", "n")
 
 
+def _nested(vectors: np.ndarray, lengths: np.ndarray) -> list:
+    """One column: each row's list of vectors."""
+    ends = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+    lists = pa.ListArray.from_arrays(ends, pa.array(vectors.astype(np.float32).ravel()))
+    return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), lists)]
+
+
 def embed_sequences(
-    seqs: DataFrame,
-    table: DataFrame,
-    key: str,
-    ids: str = "token_ids",
-    carry: tuple[str, ...] = (),
-    table_rows: int | None = None,
+    seqs: DataFrame, table: DataFrame, key: str, ids: str = "token_ids", carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """(key, *carry, embedded): the vector of each id, in order."""
-    exploded = seqs.select(key, *carry, F.posexplode_outer(ids).alias("pos", "token_id"))
-    joined = lookup_join(
-        exploded, table.select("token_id", "vector"), on="token_id", how="left",
-        small_rows=table_rows, max_broadcast_rows=VECTOR_BROADCAST_ROWS,
-    )
-    grouped = joined.groupBy(key, *carry).agg(
-        F.collect_list(F.struct("pos", F.col("vector").alias("vector"))).alias("_c")
-    )
-    return grouped.select(key, *carry, _ordered_values("_c", "vector").alias("embedded"))
+    """(key, *carry, embedded): the vector of each id, in order; zeros for an id that ``table`` lacks."""
+    some = table.select(F.size("vector")).first()
+    zeros = np.zeros(some[0] if some else 0, dtype=np.float32)
+    field = StructField("embedded", ArrayType(ArrayType(FloatType())))
+    return map_vectors(seqs.select(key, *carry, ids), table.select("token_id", "vector"), ids, zeros, _nested, [field])
 
 
 def drop_listed_tokens(df: DataFrame, words: DataFrame, tokens: str = "tokens") -> DataFrame:

@@ -20,9 +20,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from wryspark.operators.vector_groups import map_vectors, token_chunks
 from wryspark.session import ship_package
 from wryspark.sources.checkpoints import Weights
 
@@ -131,18 +131,6 @@ def lstm_from_vectors(x: np.ndarray, lengths: np.ndarray, w: Weights) -> np.ndar
     return feats @ out_w + out_b
 
 
-def _chunks(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
-    """Consecutive (start, stop) row ranges holding at most ``budget`` tokens (one row at least)."""
-    start = 0
-    while start < len(sizes):
-        stop, used = start, 0
-        while stop < len(sizes) and (stop == start or used + sizes[stop] <= budget):
-            used += sizes[stop]
-            stop += 1
-        yield start, stop
-        start = stop
-
-
 def _output_schema(df: DataFrame, key: str, carry: tuple[str, ...]) -> StructType:
     return StructType(
         [
@@ -155,12 +143,15 @@ def _output_schema(df: DataFrame, key: str, carry: tuple[str, ...]) -> StructTyp
     )
 
 
-def _result(part: pd.DataFrame, key: str, carry: tuple[str, ...], z: np.ndarray) -> pd.DataFrame:
+def _decisions(z: np.ndarray) -> list[np.ndarray]:
+    """Logits, probabilities and labels."""
     p = 1.0 / (1.0 + np.exp(-z))
-    out = {key: part[key].to_numpy()}
-    out.update({c: part[c].to_numpy() for c in carry})
-    out.update({"logit": z, "probability": p, "label": (p > 0.5).astype(np.int32)})
-    return pd.DataFrame(out)
+    return [z, p, (p > 0.5).astype(np.int32)]
+
+
+def _result(part: pd.DataFrame, key: str, carry: tuple[str, ...], z: np.ndarray) -> pd.DataFrame:
+    out = {c: part[c].to_numpy() for c in (key, *carry)}
+    return pd.DataFrame(out | dict(zip(("logit", "probability", "label"), _decisions(z))))
 
 
 def score_tokens(
@@ -176,9 +167,8 @@ def score_tokens(
 
     ``key`` identifies a row. With a small embedding the whole model is
     broadcast once and tokens are looked up in the worker. With a large one
-    (``weights.embedding_table``) each token's vector comes from a shuffle
-    join on the token, AQE splitting the partition of a very frequent token,
-    and only the dense weights are broadcast. Batches are cut further so no
+    (``weights.embedding_table``) each group of rows gets the vectors of its
+    distinct tokens from a join, and only the dense weights are broadcast. Batches are cut further so no
     chunk holds more than ``max_tokens_per_chunk`` tokens, which bounds
     memory for very long texts. ``carry`` columns pass through unchanged, so
     callers need no join back to their rows.
@@ -197,7 +187,7 @@ def score_tokens(
         index = pd.Index(w.tokens)
         for batch in batches:
             sizes = batch[tokens].map(lambda t: 0 if t is None else len(t)).to_numpy()
-            for start, stop in _chunks(sizes, max_tokens_per_chunk):
+            for start, stop in token_chunks(sizes, max_tokens_per_chunk):
                 part = batch.iloc[start:stop]
                 ids, lengths = _token_ids(part[tokens], index)
                 yield _result(part, key, carry, logits(ids, lengths, w))
@@ -214,29 +204,13 @@ def _score_joined(
     max_tokens_per_chunk: int,
     carry: tuple[str, ...],
 ) -> DataFrame:
-    """Scoring for an embedding too large to broadcast: vectors join each token."""
-    spark = df.sparkSession
-    ship_package(spark)
-    unknown = weights.unknown_vector
-    dim = len(unknown)
-    shared = spark.sparkContext.broadcast(weights.dense())
-    exploded = df.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
-    joined = exploded.join(weights.embedding_table, on="token", how="left")
-    fallback = F.array(*[F.lit(float(v)) for v in unknown]).cast("array<float>")
-    vector = F.when(F.col("pos").isNotNull(), F.coalesce(F.col("vector"), fallback))
-    grouped = joined.groupBy(key, *carry).agg(F.collect_list(F.struct("pos", vector.alias("vector"))).alias("_c"))
-    present = F.filter(F.col("_c"), lambda s: s["pos"].isNotNull())
-    flat = grouped.select(key, *carry, F.flatten(F.transform(F.array_sort(present), lambda s: s["vector"])).alias("_x"))
-    logits = cnn_from_vectors if kind == "cnn" else lstm_from_vectors
+    """Scoring for an embedding too large to broadcast: each group of rows gets the vectors of its tokens."""
+    shared = df.sparkSession.sparkContext.broadcast(weights.dense())
+    from_vectors = cnn_from_vectors if kind == "cnn" else lstm_from_vectors
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        w = shared.value
-        for batch in batches:
-            sizes = batch["_x"].map(lambda a: 0 if a is None else len(a) // dim).to_numpy()
-            for start, stop in _chunks(sizes, max_tokens_per_chunk):
-                part = batch.iloc[start:stop]
-                arrays = [np.asarray(a, dtype=np.float64) for a in part["_x"] if a is not None and len(a)]
-                x = np.concatenate(arrays).reshape(-1, dim) if arrays else np.zeros((0, dim))
-                yield _result(part, key, carry, logits(x, sizes[start:stop].astype(np.int64), w))
+    def score(vectors: np.ndarray, lengths: np.ndarray) -> list:
+        return _decisions(from_vectors(vectors.astype(np.float64), lengths, shared.value))
 
-    return flat.mapInPandas(score, _output_schema(df, key, carry))
+    docs = df.select(key, *carry, tokens)
+    fields = _output_schema(df, key, carry).fields[1 + len(carry):]
+    return map_vectors(docs, weights.embedding_table, tokens, weights.unknown_vector, score, fields, max_tokens_per_chunk)

@@ -31,7 +31,8 @@ def length_batches(spark: SparkSession, data_dir: str, batch_size: int = 32) ->
 def shuffled_training_batches(spark: SparkSession, data_dir: str, epochs: int = 20, batch_size: int = 32) -> DataFrame:
     """Per-epoch shuffled training batches cut from length-sorted pools of 100 batches."""
     train = _part(spark, data_dir, "train").select("comment_id", "comment", "n_tokens")
-    out = shuffled_batches(train, "comment_id", "n_tokens", ["comment"], epochs=epochs, batch_size=batch_size)
+    rows = global_rank(train, ["comment_id", "comment"], rank_col="row_id")
+    out = shuffled_batches(rows, "comment_id", "n_tokens", epochs=epochs, batch_size=batch_size)
     return out.select("epoch", "comment_id", "pool_id", "batch_id")
 
 

@@ -100,9 +100,7 @@ def embedded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     table = materialize(align(vocab, load_vectors(spark, data_dir)))
     docs = row_keyed(labeled(spark, data_dir).withColumn("tokens", whitespace_tokens("comment")))
     seqs = encode_tokens(docs, vocab, key="row_key", carry=("comment_id",), vocab_rows=n_vocab)
-    return embed_sequences(seqs, table, key="row_key", carry=("comment_id",), table_rows=n_vocab).select(
-        "comment_id", "embedded"
-    )
+    return embed_sequences(seqs, table, key="comment_id")
 
 
 def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
