@@ -8,7 +8,8 @@ from wryspark.functions.text import word_tokens
 from wryspark.operators.naive_bayes import nb_fit, nb_scores
 from wryspark.operators.vocab import count_vocabulary
 from wryspark.sources.comments import UNLABELED_SCHEMA
-from wryspark.streaming.scoring import run_scoring_stream, unlabeled_source
+from wryspark.streaming.rates import RATES, stream_irony_rates, update_rates
+from wryspark.streaming.scoring import run_scoring_stream, run_stream, stream_cnn_scoring, unlabeled_source
 
 
 def _deliveries(spark, rows, folder):
@@ -65,3 +66,34 @@ def test_stored_order_decides_and_folders_are_read(spark, tmp_path):
     out = str(tmp_path / "out")
     run_scoring_stream(spark, unlabeled_source(str(tmp_path / "tables")), lambda batch: batch, out, str(tmp_path / "ckpt"))
     assert {(r["id"], r["comment"]) for r in spark.read.parquet(f"{out}/scores").collect()} == {(7, "first"), (8, "other")}
+
+
+def test_rates_follow_late_comments_and_restarts(spark, tmp_path):
+    """Each forum and day has one row, corrected by late comments and unchanged by a batch that comes again."""
+    # Made-up comments; a text of "oh" counts as ironic.
+    day = lambda n, hour=0: dt.datetime(2016, 1, n, hour)
+    first = [
+        (1, "oh", None, "a", "u", 1, day(1), day(1, 1)),
+        (2, "yes", None, "a", "u", 1, day(1, 23), day(2)),
+        (3, "oh", None, "B", "u", 1, day(2), day(2, 1)),
+    ]
+    late = [(1, "yes", None, "a", "u", 1, day(1), day(9)), (4, "oh", None, "a", "u", 1, day(1, 5), day(9))]
+    source, out = tmp_path / "in coming", str(tmp_path / "out")
+
+    def count(new, batch_id):
+        labelled = new.withColumn("label", (F.col("comment") == "oh").cast("int"))
+        update_rates(labelled, out, batch_id)
+        update_rates(labelled, out, batch_id)
+
+    for rows in (first, late):
+        _deliveries(spark, rows, str(source))
+        run_stream(spark, str(source), count, str(tmp_path / "ckpt"))
+    got = {(r["subreddit"], r["day"].day): (r["n_comments"], r["n_ironic"]) for r in spark.read.schema(RATES).parquet(f"{out}/rates").collect()}
+    assert got == {("a", 1): (3, 2), ("B", 2): (1, 1)}
+
+
+def test_rates_add_up_to_the_scored_comments(spark, odd_dir):
+    rates = stream_irony_rates(spark, odd_dir)
+    scored = stream_cnn_scoring(spark, odd_dir)
+    assert rates.groupBy("subreddit", "day").count().where("count > 1").isEmpty()
+    assert rates.agg(F.sum("n_comments"), F.sum("n_ironic")).first() == scored.agg(F.count("id"), F.sum("label")).first()

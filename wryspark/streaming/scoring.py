@@ -3,11 +3,12 @@
 Plan of a streaming job:
 
     file stream of deliveries (stored order, one file per trigger)
-      -> the least (file, row) of each comment_id with its columns, and the times of the
-         first and last batch that brought the comment; redeliveries change neither the
-         first row nor the first time, however late they come (no watermark)
-      -> foreachBatch: comments whose first and last batch is this one are new; they are
-         scored with the batch operators and written to ``<out>/scores/batch_id=<n>``
+      -> the least (file, row) of each comment_id, and the times of the first and last
+         batch that brought the comment; redeliveries change neither the first row nor
+         the first time, however late they come (no watermark). No text is kept
+      -> foreachBatch: comments whose first and last batch is this one are new; their
+         rows are read from the batch's files, scored with the batch operators and
+         written to ``<out>/scores/batch_id=<n>``
 
 Exactly once: the state and the source offsets are committed in the
 checkpoint only after a batch's output is written; a replayed batch has
@@ -17,6 +18,7 @@ the same time, emits the same rows and overwrites the same folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,41 +30,49 @@ from wryspark.plans.scoring import restore, score_rows
 from wryspark.session import fresh_dir, ship_package
 from wryspark.sources.comments import UNLABELED_SCHEMA
 
+PLACE = ("_metadata.file_path", "_metadata.row_index")
+
+
 def deliveries(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Deliveries arriving in the files or folders that match ``source``, one file per trigger."""
     return spark.readStream.schema(UNLABELED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each comment's first delivery in stream order, and when the first and last one came."""
-    place = [F.col("_metadata.file_modification_time").alias("t"), F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")]
-    delivery = F.struct(*place, "comment", "created_utc", "ingested_at")
-    arrived = stream.select(F.col("comment_id").alias("id"), delivery.alias("delivery"), F.current_timestamp().alias("at"))
-    return arrived.groupBy("id").agg(F.min("delivery").alias("delivery"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    """Where each comment's first delivery in stream order lies, and when the first and last one came."""
+    place = F.struct(F.col("_metadata.file_modification_time").alias("t"), *[F.col(c) for c in PLACE])
+    arrived = stream.select(F.col("comment_id").alias("id"), place.alias("place"), F.current_timestamp().alias("at"))
+    return arrived.groupBy("id").agg(F.min("place").alias("place"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
 
 
-def run_scoring_stream(
-    spark: SparkSession,
-    source: str,
-    score_batch: Callable[[DataFrame], DataFrame],
-    out_dir: str,
-    checkpoint_dir: str,
+def rows_at(spark: SparkSession, places: DataFrame) -> DataFrame:
+    """The deliveries at ``places`` (file_path, row_index), whose files are those of one batch."""
+    files = [unquote(r[0]) for r in places.select("file_path").distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], UNLABELED_SCHEMA)
+    rows = spark.read.schema(UNLABELED_SCHEMA).parquet(*files).select("*", *PLACE)
+    return rows.join(places, ["file_path", "row_index"], "left_semi").drop("file_path", "row_index")
+
+
+def run_stream(
+    spark: SparkSession, source: str, take: Callable[[DataFrame, int], None], checkpoint_dir: str
 ) -> None:
-    """Run the stream until the available input is consumed (restartable).
+    """Hand each batch's new comments and its number to ``take`` until the available input is consumed.
 
-    ``source`` is a glob of the files, or of the folders whose files, are deliveries.
+    ``source`` is a glob of the files, or of the folders whose files, are deliveries. After a
+    stop, the unfinished batch comes again with the same comments and number.
     """
-    ship_package(spark)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("first_at = last_at").select("id", "delivery.comment", "delivery.created_utc", "delivery.ingested_at")
-        scored = score_batch(new.withColumn("comment", fill_missing_text("comment")))
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
+    def take_new(batch: DataFrame, batch_id: int) -> None:
+        places = batch.where("first_at = last_at").select("place.file_path", "place.row_index").persist()
+        new = rows_at(spark, places).withColumnRenamed("comment_id", "id")
+        take(new.withColumn("comment", fill_missing_text("comment")), batch_id)
+        places.unpersist()
 
     query = (
         first_deliveries(deliveries(spark, source))
         .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(take_new)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -70,6 +80,22 @@ def run_scoring_stream(
     query.awaitTermination()
 
 
+def run_scoring_stream(
+    spark: SparkSession,
+    source: str,
+    score_batch: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    checkpoint_dir: str,
+) -> None:
+    """Write what ``score_batch`` makes of each batch's new comments (restartable)."""
+    ship_package(spark)
+
+    def write_scores(new: DataFrame, batch_id: int) -> None:
+        score_batch(new).write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
+
+    run_stream(spark, source, write_scores, checkpoint_dir)
+
+
 def read_scores(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Every batch's written scores, without the batch folder column."""
     columns = [part.strip().split(" ")[0] for part in schema.split(",")]
