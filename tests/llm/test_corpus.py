@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -227,9 +228,10 @@ def test_quotations_become_links(spark):
     found = {(r["conv_id"], r["turn"]): r for r in quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert len(found) == len(rows)
     assert found[1, 1]["reply_to"] == 0 and found[1, 1]["text"] == "Yes."
-    assert found[1, 2]["thread"] == [0, 1, 2] and found[1, 2]["reply_to"] == 1
+    assert found[1, 2]["depth"] == 2 and found[1, 2]["reply_to"] == 1
     assert found[1, 3]["reply_to"] is None and found[2, 0]["text"] == ""
-
+    assert [found[1, t]["place"] for t in range(4)] == [1, 2, 3, 4] and found[None, 0]["place"] is None
+    assert quotes.link_quotes(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
 
 
 
@@ -245,9 +247,35 @@ def test_threads_reach_the_start_and_keep_branches_apart(spark):
     rows = [(1, t, "a", f"Made-up text {t}." + (f"\n> Made-up text {answers[t]}." if t else "")) for t in range(8)]
     found = linked(spark, rows)
     assert [r["turn"] for r in found] == [0, 1, 3, 5, 7, 2, 4, 6]
-    threads = {r["turn"]: r["thread"] for r in found}
+    up = {r["turn"]: r["reply_to"] for r in found}
+    threads = {t: thread_to(t, up) for t in up}
     assert threads[7] == [0, 1, 3, 5, 7] and threads[6] == [0, 2, 4, 6]
-    assert all(r["depth"] == len(r["thread"]) - 1 for r in found)
+    assert all(r["depth"] == len(threads[r["turn"]]) - 1 for r in found)
+    assert [r["place"] for r in found] == list(range(1, 9))
+
+
+def thread_to(turn, up):
+    thread = []
+    while turn is not None:
+        thread, turn = [turn, *thread], up[turn]
+    return thread
+
+
+def test_reply_order_of_random_and_long_conversations(spark):
+    """Places and depths equal those of sorting the messages by their whole threads."""
+    rng = random.Random(3)
+    trees = {c: {t: rng.choice([None, *range(t)]) if t else None for t in range(c * 5)} for c in range(1, 9)}
+    trees[9] = {t: t - 1 if t else None for t in range(10_000)}  # each answers the one before
+    trees[10] = {t: 0 if t else None for t in range(2_000)}  # all answer the first
+    rows = [(c, t, up) for c, tree in trees.items() for t, up in tree.items()]
+    found = quotes._reply_order(spark.createDataFrame(rows, "conv_id long, turn long, reply_to long")).collect()
+    assert len(found) == len(rows)
+    got = {(r["conv_id"], r["turn"]): (r["place"], r["depth"], r["reply_to"]) for r in found}
+    assert all(got[9, t][:2] == (t + 1, t) for t in range(10_000))
+    del trees[9]
+    for c, tree in trees.items():
+        threads = sorted(thread_to(t, tree) for t in tree)
+        assert [got[c, thread[-1]] for thread in threads] == [(i, len(thread) - 1, tree[thread[-1]]) for i, thread in enumerate(threads, 1)]
 
 
 def test_quotations_find_the_message_they_come_from(spark):

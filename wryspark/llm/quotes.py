@@ -4,7 +4,7 @@ A line that begins with ``>`` marks is a quotation, as deep as it has marks. Wri
 text is cut into sentences, which are hashed without spaces and line breaks, so a quotation that
 was wrapped anew is still found. Each quoted sentence is looked up among those that earlier
 messages of the conversation wrote themselves. The messages found at the first level are those
-answered, and following them to the start gives each message's thread. Everything is DataFrame
+answered, and a walk round these links puts each conversation into reply order. Everything is DataFrame
 expressions.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wryspark.operators.ranking import global_rank
 from wryspark.session import checkpoint_root
 
 _MARKS = r"^((?:[ \t]*>)*)"
@@ -88,18 +89,34 @@ def _answers(sources: DataFrame) -> DataFrame:
     return own.unionAll(told).groupBy("conv_id", "turn").agg(F.max_by("reply_to", F.struct("own", "reply_to")).alias("reply_to"))
 
 
-def _threads(answers: DataFrame) -> DataFrame:
-    """``answers`` with ``thread``: the turns from the conversation's start to the message.
+def _reply_order(answers: DataFrame) -> DataFrame:
+    """``answers`` (one row for each message) with ``depth`` and ``place``, its number in reply order.
 
-    Each round joins every path to the one that ends where it begins, so paths double in
-    length and a thread of n turns takes log2(n) rounds.
+    A walk round a conversation enters each message, then its answers by turn, and leaves it
+    again. Every step knows the one before; each round adds up the steps behind twice as far
+    back. So a walk of n steps takes log2(n) rounds over rows of fixed size.
     """
-    paths = answers.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("up"), F.array("turn").alias("thread")).checkpoint()
-    while not paths.where("up is not null").isEmpty():
-        above = paths.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("thread").alias("above"))
-        longer = F.when(F.col("up").isNull(), F.col("thread")).otherwise(F.concat(F.coalesce("above", F.array("up")), "thread"))
-        paths = paths.join(above, ["conv_id", "up"], "left").select("conv_id", "turn", "reply_to", F.col("next").alias("up"), longer.alias("thread")).checkpoint()
-    return paths.drop("up")
+    family = F.struct("conv_id", "reply_to")
+    ranked = global_rank(answers, ["conv_id", "reply_to", "turn"]).checkpoint()
+    before = ranked.select((F.col("rank") + 1).alias("rank"), family.alias("family"), F.col("turn").alias("older"))
+    youngest = answers.where("reply_to is not null").groupBy("conv_id", F.col("reply_to").alias("turn")).agg(F.max("turn").alias("youngest"))
+    known = ranked.join(before, "rank", "left").join(youngest, ["conv_id", "turn"], "left")
+
+    step = lambda turn, leaves: F.when(F.col(turn).isNotNull(), F.struct(F.col(turn).alias("turn"), F.lit(leaves).alias("leaves")))
+    older = F.when(family.eqNullSafe(F.col("family")), step("older", True))
+    steps = [
+        (step("turn", False), F.coalesce(older, step("reply_to", False)), 1, 1),
+        (step("turn", True), F.coalesce(step("youngest", True), step("turn", False)), 0, -1),
+    ]
+    both = [F.struct(at.alias("step"), back.alias("back"), F.lit(place).alias("place"), F.lit(depth).alias("depth")) for at, back, place, depth in steps]
+    walk = known.select("conv_id", "reply_to", F.inline(F.array(*both))).checkpoint()
+    while not walk.where("back is not null").isEmpty():
+        behind = walk.select("conv_id", F.col("step").alias("back"), F.col("back").alias("next"), F.col("place").alias("places"), F.col("depth").alias("depths"))
+        moved = walk.join(behind, ["conv_id", "back"]).select(
+            "conv_id", "reply_to", "step", F.col("next").alias("back"), (F.col("place") + F.col("places")).alias("place"), (F.col("depth") + F.col("depths")).alias("depth")
+        )
+        walk = walk.where("back is null").unionAll(moved).checkpoint()
+    return walk.where("not step.leaves").select("conv_id", "step.turn", "reply_to", (F.col("depth") - 1).alias("depth"), "place")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -107,13 +124,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; further columns are left
     out. The result has ``conv_id``, ``turn``, ``role``, ``text`` without quotations,
-    ``reply_to`` (the turn answered; null for none), ``depth``, ``thread`` (the turns from the
-    start of the conversation to this one, each answering the one before) and ``quoted``
-    (``level`` and ``turn`` of every message that it quotes).
+    ``reply_to`` (the turn answered; null for none), ``depth`` (how many messages lead to it),
+    ``place`` (the message's number in its conversation, counted so that all direct and
+    indirect answers to a message follow it before any other) and ``quoted`` (``level`` and
+    ``turn`` of every message that it quotes).
 
     Of several messages answered, ``reply_to`` is the one quoted most. Quotations of nothing
     that was written before link to nothing. Null texts become empty. Repeated rows stay, each
-    with the same links. Messages without a conversation or turn are linked with nothing.
+    with the same links and place. Messages without a conversation or turn are linked with
+    nothing and have no place.
     """
     checkpoint_root(messages.sparkSession)
     lines = F.split(F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n", "\n"), "\n")
@@ -122,10 +141,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     sources = _sources(_passages(parsed).checkpoint()).checkpoint()
     quoted = sources.groupBy("conv_id", "turn").agg(F.array_sort(F.collect_list(F.struct("level", F.col("source").alias("turn")))).alias("quoted"))
-    links = _threads(_answers(sources)).join(quoted, ["conv_id", "turn"], "left")
+    turns = parsed.select("conv_id", F.col("turn").cast("long").alias("turn")).dropna().distinct()
+    links = _reply_order(turns.join(_answers(sources), ["conv_id", "turn"], "left")).join(quoted, ["conv_id", "turn"], "left")
     linked = parsed.withColumn("text", F.trim(F.array_join(own, "\n"), F.lit("\n "))).join(links, ["conv_id", "turn"], "left")
-    thread = F.coalesce("thread", F.array(F.col("turn").cast("long")))
     none = F.array().cast("array<struct<level:int,turn:bigint>>")
     return linked.select(
-        "conv_id", "turn", "role", "text", "reply_to", (F.size(thread) - 1).alias("depth"), thread.alias("thread"), F.coalesce("quoted", none).alias("quoted")
-    ).orderBy("conv_id", "thread")
+        "conv_id", "turn", "role", "text", "reply_to", F.coalesce("depth", F.lit(0)).alias("depth"), "place", F.coalesce("quoted", none).alias("quoted")
+    ).orderBy("conv_id", "place")
