@@ -183,7 +183,7 @@ def test_joined_embedding_scores_equal_broadcast_scores(spark, sf001, kind):
 
     ckpt = read_checkpoints(spark, sf001)
     small = load_weights(ckpt, kind)
-    large = load_weights(ckpt, kind, max_broadcast_rows=0)
+    large = load_weights(ckpt, kind, max_broadcast_bytes=0)
     assert small.embedding_table is None and "embedding" in small.tensors
     assert large.embedding_table is not None and "embedding" not in large.tensors
     assert np.allclose(large.unknown_vector, small.tensors["embedding"][0])
@@ -216,3 +216,13 @@ def test_vectors_of_groups(spark):
     small = map_vectors(docs, table, "token_ids", np.zeros(2, np.float32), sums, [field], chunk_tokens=5, group_tokens=20)
     assert {r["id"]: r["total"] for r in small.collect()} == {i: sum(v[0] for v in rows) for i, rows in got.items()}
     assert embed_sequences(docs.limit(0), table, "id").collect() == []
+
+
+def test_saved_model_of_any_number_of_rows_is_restored(spark):
+    """A made-up model with more dense rows than its embedding has comes back value for value."""
+    from wryspark.sources.checkpoints import load_weights
+
+    dense = spark.range(300_000).selectExpr("'m' model", "1 epoch", "'wide' tensor", "int(id) row_idx", "string(null) token", "array(float(id)) weights")
+    words = spark.createDataFrame([("m", 1, "embedding", i, w, [float(i)]) for i, w in enumerate(["<unk>", "<pad>", "so"])], dense.schema)
+    restored = load_weights(dense.unionAll(words), "m")
+    assert (restored.tensors["wide"][:, 0] == np.arange(300_000)).all() and restored.tokens == ["<unk>", "<pad>", "so"]

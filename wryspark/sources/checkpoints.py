@@ -30,13 +30,9 @@ CHECKPOINT_SCHEMA = StructType(
     ]
 )
 
-# Dense tensors (filters, gates, output) are sized by the architecture, not the
-# data, and travel to every worker; refuse a table whose dense part is larger.
-MAX_DENSE_ROWS = 200_000
-# An embedding table up to this many rows (about 100 MB of 100-float rows) is
-# broadcast with the dense weights; a larger one stays a table that scoring
-# joins token by token.
-EMBEDDING_BROADCAST_ROWS = 250_000
+# An embedding table of up to this size is broadcast with the dense tensors; a larger one
+# stays a table, of which each group of comments gets the vectors that it needs.
+EMBEDDING_BROADCAST_BYTES = 256 * 1024**2
 
 
 def read_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +108,12 @@ class Weights:
         return replace(self, embedding_table=None)
 
 
-def load_weights(ckpt: DataFrame, model: str, max_broadcast_rows: int = EMBEDDING_BROADCAST_ROWS) -> Weights:
+def load_weights(ckpt: DataFrame, model: str, max_broadcast_bytes: int = EMBEDDING_BROADCAST_BYTES) -> Weights:
     """Restore one model's tensors after checking every shape.
 
-    Only the dense tensors (bounded by the architecture, checked before they
-    leave Spark) and an embedding within ``max_broadcast_rows`` come to the
-    driver; a larger embedding stays a table.
+    Scoring any comment takes all dense tensors, so these come to the driver whatever their
+    size, row by row into arrays of their final shape. So does an embedding within
+    ``max_broadcast_bytes``; a larger one stays a table.
     """
     # A row without a token is no word's vector, but keeps its place; NUL begins no word.
     unnamed = F.when(F.col("row_idx") == 0, "<unk>").when(F.col("row_idx") == 1, "<pad>").otherwise(F.concat(F.lit("\0"), "row_idx"))
@@ -129,29 +125,21 @@ def load_weights(ckpt: DataFrame, model: str, max_broadcast_rows: int = EMBEDDIN
     bad = [r["tensor"] for r in report if not r["valid"]]
     if bad:
         raise ValueError(f"checkpoint {model!r} has malformed tensors: {sorted(bad)}")
-    dense_rows = sum(r["n_rows"] for r in report if r["tensor"] != "embedding")
-    if dense_rows > MAX_DENSE_ROWS:
-        raise ValueError(f"checkpoint {model!r} has {dense_rows} dense rows; too large to send to every worker")
-    embedding_rows = sum(r["n_rows"] for r in report if r["tensor"] == "embedding")
-    collected = rows_df if embedding_rows <= max_broadcast_rows else rows_df.filter(
-        (F.col("tensor") != "embedding") | (F.col("row_idx") == 0)
-    )
-    rows = collected.select("tensor", "row_idx", "token", "weights").collect()
-    by_tensor: dict[str, list] = {}
-    for r in rows:
-        by_tensor.setdefault(r["tensor"], []).append(r)
+    shapes = {r["tensor"]: (r["n_rows"], r["width"]) for r in report}
+    n_rows, width = shapes.get("embedding", (0, 0))
+    whole = 8 * n_rows * width <= max_broadcast_bytes
     weights = Weights(model=model, epoch=report[0]["epoch"])
-    for name, items in by_tensor.items():
-        items.sort(key=lambda r: r["row_idx"])
-        values = np.array([list(r["weights"]) for r in items], dtype=np.float64)
-        if name != "embedding":
-            weights.tensors[name] = values
-        elif embedding_rows <= max_broadcast_rows:
-            weights.tensors[name] = values
-            weights.tokens = [r["token"] for r in items]
+    weights.tensors = {name: np.empty(shape) for name, shape in shapes.items() if whole or name != "embedding"}
+    tokens = [""] * (n_rows if whole else 0)
+    needed = rows_df if whole else rows_df.where("tensor <> 'embedding' or row_idx = 0")
+    for name, at, token, values in needed.select("tensor", "row_idx", "token", "weights").toLocalIterator(prefetchPartitions=True):
+        if name in weights.tensors:
+            weights.tensors[name][at] = values
         else:
-            weights.unknown_vector = values[0]
-            weights.embedding_table = rows_df.filter(F.col("tensor") == "embedding").select(
-                "token", F.col("weights").alias("vector")
-            )
+            weights.unknown_vector = np.array(values)
+        if name == "embedding" and whole:
+            tokens[at] = token
+    weights.tokens = tokens
+    if not whole:
+        weights.embedding_table = rows_df.where("tensor = 'embedding'").select("token", F.col("weights").alias("vector"))
     return weights
