@@ -97,3 +97,27 @@ def test_rates_add_up_to_the_scored_comments(spark, odd_dir):
     scored = stream_cnn_scoring(spark, odd_dir)
     assert rates.groupBy("subreddit", "day").count().where("count > 1").isEmpty()
     assert rates.agg(F.sum("n_comments"), F.sum("n_ironic")).first() == scored.agg(F.count("id"), F.sum("label")).first()
+
+
+def test_tasks_of_a_batch_do_not_grow_with_the_partitions_of_the_state(spark, tmp_path):
+    # Made-up deliveries.
+    t0 = dt.datetime(2016, 1, 1)
+    _deliveries(spark, [(i, "oh great", None, "s", "u", 1, t0, t0) for i in range(50)], str(tmp_path / "in"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    context, seen = spark.sparkContext, []
+    tracker = context.statusTracker()
+
+    def take(new, batch_id):
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id")))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        # Stages whose output was there already were skipped and ran no task.
+        seen.append((new.count(), max(s.numCompletedTasks for s in stages if s)))
+
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        run_stream(spark, str(tmp_path / "in"), take, str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    [(rows, tasks)] = seen
+    assert rows == 50
+    assert 0 < tasks <= context.defaultParallelism

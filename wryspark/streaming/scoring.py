@@ -47,7 +47,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 def rows_at(spark: SparkSession, places: DataFrame) -> DataFrame:
     """The deliveries at ``places`` (file_path, row_index), whose files are those of one batch."""
-    files = [unquote(r[0]) for r in places.select("file_path").distinct().collect()]
+    files = [unquote(f) for f in places.agg(F.collect_set("file_path")).first()[0]]
     if not files:
         return spark.createDataFrame([], UNLABELED_SCHEMA)
     rows = spark.read.schema(UNLABELED_SCHEMA).parquet(*files).select("*", *PLACE)
@@ -64,7 +64,10 @@ def run_stream(
     """
 
     def take_new(batch: DataFrame, batch_id: int) -> None:
-        places = batch.where("first_at = last_at").select("place.file_path", "place.row_index").persist()
+        # The state has as many partitions as a shuffle. With a task for each of them in every batch,
+        # what tasks report to the driver would grow with the square of the input.
+        places = batch.where("first_at = last_at").select("place.file_path", "place.row_index")
+        places = places.coalesce(spark.sparkContext.defaultParallelism).persist()
         new = rows_at(spark, places).withColumnRenamed("comment_id", "id")
         take(new.withColumn("comment", fill_missing_text("comment")), batch_id)
         places.unpersist()
@@ -124,7 +127,8 @@ def stream_nb_scoring(
 
     def score(batch: DataFrame) -> DataFrame:
         docs = batch.withColumn("tokens", word_tokens("comment"))
-        scored = nb_scores(docs, model, key="id", carry=("created_utc", "ingested_at"))
+        # Joined by a shuffle: a broadcast would send all terms through the driver for every batch.
+        scored = nb_scores(docs, model, key="id", carry=("created_utc", "ingested_at"), max_broadcast_rows=0)
         return scored.select("id", F.col("prediction").alias("label"), "created_utc", "ingested_at")
 
     out, ckpt = _paths(spark, "stream_nb_scoring", out_dir, checkpoint_dir)
