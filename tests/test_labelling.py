@@ -1,6 +1,7 @@
 """Jobs that fit, save and compare comment classifiers, on small tables."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -109,6 +110,9 @@ def test_mean_vectors_ignore_order_and_unknown_tokens(spark, odd_dir, tmp_path):
     docs = spark.createDataFrame([(0, "a b a ?"), (1, "b a a"), (2, "x"), (3, "")], "id long, comment string")
     found = {r["id"]: (r["n_known"], r["features"][0]) for r in mean_vectors.mean_vectors(docs, vectors, "id").collect()}
     assert found == {0: (3, 2.0), 1: (3, 2.0), 2: (0, 0.0), 3: (0, 0.0)}
+    # Each text group looks up its distinct tokens; a vector for every token would fill the disk.
+    plan = mean_vectors.mean_vectors(docs, vectors, "id")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Generate explode\((\w+)", plan) == ["array_distinct"]
     labels = mean_vectors.mean_vector_submission(spark, odd_dir, out_dir=f"{tmp_path}/run", epochs=2, hidden=4)
     assert labels.where("label = int(probability > 0.5)").count() == labels.select("id").distinct().count() == labels.count()
     assert spark.read.parquet(f"{tmp_path}/run/history").count() == 4
