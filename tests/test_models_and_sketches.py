@@ -4,6 +4,7 @@ import collections
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import DoubleType, StructField
 
@@ -226,3 +227,14 @@ def test_saved_model_of_any_number_of_rows_is_restored(spark):
     words = spark.createDataFrame([("m", 1, "embedding", i, w, [float(i)]) for i, w in enumerate(["<unk>", "<pad>", "so"])], dense.schema)
     restored = load_weights(dense.unionAll(words), "m")
     assert (restored.tensors["wide"][:, 0] == np.arange(300_000)).all() and restored.tokens == ["<unk>", "<pad>", "so"]
+
+
+def test_embedded_sequences_are_written_plainly(spark, tmp_path):
+    from wryspark.operators.encode import embed_sequences
+
+    docs = spark.createDataFrame([(1, [1, 2, 1])] * 500, "id long, token_ids array<int>")
+    table = spark.createDataFrame([(1, [0.5, 1.5]), (2, [2.5, 3.5])], "token_id int, vector array<float>")
+    embed_sequences(docs, table, "id").coalesce(1).write.parquet(f"{tmp_path}/out")
+    row_group = pq.ParquetFile(next((tmp_path / "out").glob("*.parquet"))).metadata.row_group(0)
+    dictionaries = {row_group.column(i).path_in_schema: row_group.column(i).has_dictionary_page for i in range(row_group.num_columns)}
+    assert dictionaries == {"id": True, "embedded.list.element.list.element": False}
