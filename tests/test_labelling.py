@@ -87,6 +87,13 @@ def test_saved_labeler_labels_as_before(spark, odd_dir, tmp_path):
     assert {r["id"]: r["label"] for r in replies.collect()} == known
 
 
+def test_labeler_copies_no_texts_for_their_tokens(spark):
+    train = spark.createDataFrame([("so good", 0), ("so bad", 1)] * 2, "comment string, label int")
+    plan = comment_labeler().fit(train).transform(train)._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"Generate explode\(.*\), \[(.*?)\]", plan)
+    assert carried and all(re.fullmatch(r"row_key#\d+L?", columns) for columns in carried)
+
+
 def test_batches_take_the_callers_tokenizer_and_sort_key(spark, odd_dir):
     @pandas_udf("array<string>")
     def letters(text):

@@ -39,9 +39,13 @@ class NaiveBayesLabelerModel(Model, HasInputCol, HasLabelCol, HasPredictionCol,
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         kept = [c for c in dataset.columns if c != self.getPredictionCol()]
-        rows = dataset.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(self.getInputCol()).alias("tokens"))
-        scored = nb_scores(rows, self.model, key="row_key", carry=("row",))
-        return scored.select("row.*", F.col("prediction").alias(self.getPredictionCol()))
+        # Only the key goes with every token: whole rows would be copied as often as their texts have
+        # tokens. Written once, so that keys stay the same until the labels are joined back.
+        checkpoint_root(dataset.sparkSession)
+        rows = dataset.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row")).checkpoint()
+        scored = nb_scores(rows.select("row_key", F.col("row")[self.getInputCol()].alias("tokens")), self.model, key="row_key")
+        labelled = rows.join(scored.select("row_key", "prediction"), "row_key")
+        return labelled.select("row.*", F.col("prediction").alias(self.getPredictionCol()))
 
     def write(self) -> MLWriter:
         return _LabelerWriter(self)
