@@ -68,6 +68,17 @@ def test_stored_order_decides_and_folders_are_read(spark, tmp_path):
     assert {(r["id"], r["comment"]) for r in spark.read.parquet(f"{out}/scores").collect()} == {(7, "first"), (8, "other")}
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    """The number of batches follows the size of the input, not its files; the first stored row still decides."""
+    # Made-up deliveries: comment 0 comes again in every file.
+    t0 = dt.datetime(2016, 1, 1)
+    for n in range(4):
+        _deliveries(spark, [(i, f"file {n}", None, "s", "u", 1, t0, t0) for i in (0, n + 1)], str(tmp_path / "in"))
+    batches = []
+    run_stream(spark, str(tmp_path / "in"), lambda new, _: batches.append(sorted((r["id"], r["comment"]) for r in new.collect())), str(tmp_path / "ckpt"))
+    assert batches == [[(0, "file 0"), (1, "file 0"), (2, "file 1"), (3, "file 2"), (4, "file 3")]]
+
+
 def test_rates_follow_late_comments_and_restarts(spark, tmp_path):
     """Each forum and day has one row, corrected by late comments and unchanged by a batch that comes again."""
     # Made-up comments; a text of "oh" counts as ironic.

@@ -2,7 +2,7 @@
 
 Plan of a streaming job:
 
-    file stream of deliveries (stored order, one file per trigger)
+    file stream of deliveries (stored order, many small files or a few large ones per trigger)
       -> the least (file, row) of each comment_id, and the times of the first and last
          batch that brought the comment; redeliveries change neither the first row nor
          the first time, however late they come (no watermark). No text is kept
@@ -32,10 +32,14 @@ from wryspark.sources.comments import UNLABELED_SCHEMA
 
 PLACE = ("_metadata.file_path", "_metadata.row_index")
 
+# Every batch visits the whole state and reports its tasks to the driver, however few rows it
+# brings. Batches are therefore cut by size: their number must not follow the number of files.
+BATCH_BYTES = 512 * 1024**2
 
-def deliveries(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Deliveries arriving in the files or folders that match ``source``, one file per trigger."""
-    return spark.readStream.schema(UNLABELED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+
+def deliveries(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Deliveries arriving in the files or folders that match ``source``, about ``batch_bytes`` of files per trigger."""
+    return spark.readStream.schema(UNLABELED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
