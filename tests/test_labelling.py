@@ -1,14 +1,18 @@
 """Jobs that fit, save and compare comment classifiers, on small tables."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from wryspark.operators.count_tree import fit_count_tree
 from wryspark.operators.held_out import score_held_out
 from wryspark.operators.labeler import comment_labeler
 from wryspark.plans import batching, classifiers, mean_vectors, naive_bayes, splits
@@ -72,6 +76,33 @@ def test_reports_follow_from_the_confusion_counts(spark, odd_dir):
             assert found[model, label]["support"] == own["support"] and hits == pytest.approx(round(hits))
 
 
+COUNTED = "label int, features struct<indices: array<int>, values: array<double>>"
+
+
+def test_count_tree_decides_like_a_tree_on_whole_vectors(spark):
+    # Made-up counts of six terms; the label follows from three of them, with some noise.
+    rng = random.Random(5)
+    rows = []
+    for _ in range(400):
+        counts = {t: float(rng.randint(1, 3)) for t in range(6) if rng.random() < 0.4}
+        label = counts.get(1, 0) > 1 or (counts.get(3, 0) > 0 and counts.get(4, 0) < 2)
+        rows.append((int(label != (rng.random() < 0.1)), (list(counts), list(counts.values()))))
+    tree = fit_count_tree(spark.createDataFrame(rows, COUNTED), depth=4)
+    found = [r[0] for r in spark.createDataFrame(rows, COUNTED).select(tree.predict()).collect()]
+    vectors = spark.createDataFrame([(label, Vectors.sparse(6, *counts)) for label, counts in rows], ["label", "features"])
+    expected = DecisionTreeClassifier(maxDepth=4).fit(vectors).transform(vectors)
+    assert len(tree.splits) > 4
+    assert found == [int(r["prediction"]) for r in expected.select("prediction").collect()]
+
+
+def test_count_tree_does_not_grow_with_the_vocabulary(spark):
+    """A value for each row and term would need terabytes here."""
+    last = 2**31 - 2
+    rows = [(int(i % 3 == 0), ([i, last] if i % 3 == 0 else [i], [1.0] * (1 + (i % 3 == 0)))) for i in range(300)]
+    tree = fit_count_tree(spark.createDataFrame(rows, COUNTED))
+    assert tree.splits == {1: (last, 0.0)} and tree.labels == {1: 0, 2: 0, 3: 1}
+
+
 def test_saved_labeler_labels_as_before(spark, odd_dir, tmp_path):
     rows = [("so very good", 0), ("so very bad", 1), ("good bread", 0), ("bad bread", 1), (None, 1), ("nan", 1)]
     train = spark.createDataFrame(rows, "comment string, label int")

@@ -1,13 +1,14 @@
-"""Other classifiers on the naive Bayes counts, trained by pyspark.ml."""
+"""Other classifiers on the naive Bayes counts: a linear SVM of pyspark.ml and a decision tree for sparse counts."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wryspark.operators.count_tree import fit_count_tree
 from wryspark.operators.encode import doc_term_counts
 from wryspark.operators.naive_bayes import nb_fit, nb_scores
 from wryspark.operators.vocab import count_vocabulary
@@ -15,12 +16,12 @@ from wryspark.plans.common import holdout_parts, materialize, row_keyed, with_wo
 from wryspark.session import fresh_dir
 
 
-def count_vectors(docs: DataFrame, vocab: DataFrame, key: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(key, *carry, features): each document's term counts as a sparse ``pyspark.ml`` vector.
+def count_vectors(docs: DataFrame, vocab: DataFrame, key: str, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(key, *carry, features): each document's term counts, as plain columns and as sparse ``pyspark.ml`` vectors.
 
-    Written as the columns that a vector is stored as and read back as vectors, so neither the
-    vocabulary nor the documents pass through Python or the driver. Documents without a known
-    term have an empty vector.
+    Written once as the columns that a vector is stored as (``indices`` and ``values`` among them)
+    and read back in both forms, so neither the vocabulary nor the documents pass through Python or
+    the driver. Documents without a known term have an empty vector.
     """
     spark, size = docs.sparkSession, vocab.count()
     found = doc_term_counts(docs, vocab, key=key, vocab_rows=size)
@@ -34,7 +35,8 @@ def count_vectors(docs: DataFrame, vocab: DataFrame, key: str, carry: tuple[str,
     )
     path = fresh_dir(spark, "count_vectors")
     rows.select(key, *carry, vector.alias("features")).write.parquet(path)
-    return spark.read.schema(StructType([*rows.select(key, *carry).schema, StructField("features", VectorUDT())])).parquet(path)
+    as_vectors = StructType([*rows.select(key, *carry).schema, StructField("features", VectorUDT())])
+    return spark.read.parquet(path), spark.read.schema(as_vectors).parquet(path)
 
 
 def classification_report(predictions: DataFrame, classes: tuple[int, ...] = (0, 1)) -> DataFrame:
@@ -70,13 +72,13 @@ def classifier_comparison(spark: SparkSession, data_dir: str, svm_steps: int = 5
     is_test = F.col("split") == "test"
     bayes = nb_scores(parts.where(is_test), nb_fit(parts.where(~is_test), vocab), key="row_key", carry=("label",))
     found = bayes.select(F.lit("naive_bayes").alias("model"), "label", "prediction")
-    vectors = count_vectors(parts, vocab, "row_key", ("split", "label"))
-    learners = {
-        "linear_svm": LinearSVC(maxIter=svm_steps, regParam=0.01),
-        "decision_tree": DecisionTreeClassifier(maxDepth=tree_depth, seed=42),
+    counts, vectors = count_vectors(parts, vocab, "row_key", ("split", "label"))
+    svm = LinearSVC(maxIter=svm_steps, regParam=0.01).fit(vectors.where(~is_test)).transform(vectors.where(is_test))
+    tree = fit_count_tree(counts.where(~is_test), tree_depth)
+    labelled = {
+        "linear_svm": svm.select("label", F.col("prediction").cast("int").alias("prediction")),
+        "decision_tree": counts.where(is_test).select("label", tree.predict().alias("prediction")),
     }
-    for name, learner in learners.items():
-        fitted = learner.fit(vectors.where(~is_test))
-        labelled = fitted.transform(vectors.where(is_test))
-        found = found.unionByName(labelled.select(F.lit(name).alias("model"), "label", F.col("prediction").cast("int").alias("prediction")))
+    for name, rows in labelled.items():
+        found = found.unionByName(rows.withColumn("model", F.lit(name)))
     return classification_report(found)
