@@ -455,3 +455,33 @@ def test_tokens_of_two_vocabularies_line_up(spark, docs, tmp_path):
     whole = token_alignment.align_tokens(table.where("doc_id < 3"), *models, carry=["doc_id"]).collect()
     assert all(sum(r["a_sizes"]) == len(r["a"]) and sum(r["b_sizes"]) == len(r["b"]) for r in whole)
     assert token_alignment.align_tokens(table.limit(0), *models, carry=[]).count() == 0
+
+
+def test_quality_shuffles_texts_not_words(spark):
+    # Invented texts in two languages; one is there twice, others are null, empty or share no word with any language.
+    rng = np.random.default_rng(12)
+    own = {"aa": ["ka", "to", "mi", "The", "so", "lu"], "bb": ["sch", "wei", "so", "den", "ur"]}
+    rows = [(i, " ".join(rng.choice(own[lang], 60)), lang) for i, lang in enumerate(["aa", "bb"] * 8)]
+    rows += [rows[0], (20, rows[1][1], None), (21, None, "aa"), (22, "", None), (23, "unlike anything", None), (24, "so unlike anything", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge(docs, carry=["doc_id", "text"])
+
+    counts = {"aa": Counter(), "bb": Counter()}
+    for _, text, lang in rows:
+        counts.get(lang, Counter()).update((text or "").lower().split())
+    usual = {lang: {w: n / sum(c.values()) for w, n in c.items()} for lang, c in counts.items()}
+    part = lambda x, y: x * np.log2(2 * x / (x + y)) / 2 if x > 0 else 0.0
+    found = judged.collect()
+    assert len(found) == len(rows)
+    for r in found:
+        words = Counter((r["doc"]["text"] or "").lower().split())
+        nearest = (1.0, 0.0)
+        for q in usual.values():
+            p = {w: n / sum(words.values()) for w, n in words.items() if w in q}
+            pairs = [(p.get(w, 0.0), q[w]) for w in q] + [(max(0.0, 1 - sum(p.values())), max(0.0, 1 - sum(q.values())))]
+            if p:
+                nearest = min(nearest, (float(np.sqrt(max(0.0, sum(part(x, y) + part(y, x) for x, y in pairs)))), sum(p.values())))
+        assert (r["word_distance"], r["word_share"]) == pytest.approx(nearest, abs=1e-6)
+
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key" in plan and not re.search(r"hashpartitioning\([^)]*word", plan)

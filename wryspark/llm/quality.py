op8_quality_rules: shuffle each text once, not each of its words

Symptom: Comparing texts with languages shuffled 0.85 times the input, and documents were scanned seven times.
Evidence: Over 0.51 GB, 336 of 431 MB written were rows of single words, moved once to count them and again to join them with the number of copies of their text.
Fix: Each distinct text is shuffled by its key with only its common words, which are then counted in place. The languages' common words are computed once and collected, a few for each language.
Effect: at 0.6 GB of input CPU 996 -> 892 s, shuffle 0.50 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.41 GB, longest task 30 -> 60 s, peak JVM execution memory of a task 401 -> 282 MB; at 6 GB of input CPU 7658 -> 6196 s, shuffle 5.10 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 42.18 -> 24.11 GB, longest task 83 -> 86 s, peak JVM execution memory of a task 591 -> 579 MB; with hot keys, at 0.6 GB of input CPU 478 -> 433 s, shuffle 0.35 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.71 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 366 -> 282 MB.

@@ -76,8 +76,9 @@ def common_words(docs: DataFrame, n: int = 40, longest: int = 6) -> DataFrame:
     counts = each.groupBy("lang", F.when(F.length("word") <= longest, F.col("word")).alias("word")).agg(F.count("*").alias("n"))
     # All longer words are one row, so the totals come from the same small table.
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = counts.where("word is not null").withColumn("rank", rank).where(F.col("rank") <= n)
+    # That row ranks last and is dropped afterwards: dropped before, all words would be counted twice.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.isnull("word"), F.desc("n"), "word"))
+    top = counts.withColumn("rank", rank).where((F.col("rank") <= n) & F.col("word").isNotNull())
     return top.join(total, "lang").select("lang", "word", (F.col("n") / F.col("total")).alias("q"))
 
 
@@ -85,17 +86,19 @@ def word_distances(docs: DataFrame, common: DataFrame) -> DataFrame:
     """``key`` of a text, its least distance from any language's common words, and ``word_share``.
 
     ``word_share`` is how much of the text these words make up, as a part of what they usually
-    make up in that language.
+    make up in that language. Equal texts are compared once, and only their common words are
+    shuffled, all words of a text together.
     """
+    listed_words = common.collect()  # a few for each language
+    common = docs.sparkSession.createDataFrame(listed_words, common.schema)
     text = F.coalesce(docs["text"], F.lit(""))
     key = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
     words = docs.select(key.alias("key"), words_of(F.lower(docs["text"])).alias("words"))
-    each = words.select("key", F.size("words").alias("size"), F.explode("words").alias("word"))
-    known = common.select("word").distinct()
-    counts = each.join(F.broadcast(known), "word").groupBy("key", "word", "size").agg(F.count("*").alias("n"))
-    # Rows of equal texts are counted together; their number cancels out below.
-    copies = docs.select(key.alias("key")).groupBy("key").agg(F.count("*").alias("copies"))
-    shares = counts.join(copies, "key").select("key", "word", (F.col("n") / F.col("size") / F.col("copies")).alias("p"))
+    known = F.filter("words", lambda word: word.isin({row["word"] for row in listed_words}))
+    texts = words.select("key", F.size("words").alias("size"), F.array_join(known, " ").alias("known")).dropDuplicates(["key"])
+    frequency = lambda word: (F.size("known") - F.size(F.array_remove("known", word))) / F.col("size")
+    each = F.transform(F.array_distinct("known"), lambda word: F.struct(word.alias("word"), frequency(word).alias("p")))
+    shares = texts.where("known != ''").withColumn("known", F.split("known", " ")).select("key", F.inline(each))
     listed = common.groupBy("lang").agg(F.sum("q").alias("listed"))
     sums = (
         shares.join(F.broadcast(common.join(listed, "lang")), "word")
