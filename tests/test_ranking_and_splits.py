@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from wryspark.operators.batching import length_batches, pad_batches
+from wryspark.operators.batching import length_batches, pad_batches, shuffled_batches
 from wryspark.operators.ranking import global_rank
 from wryspark.operators.splits import holdout_split, train_valid_test_split
 
@@ -101,3 +101,26 @@ def test_length_batches_and_padding_fixture(spark):
     assert padded[2] == ([5, 5, 5, 1], 1)
     assert padded[4] == ([5, 5, 5, 1], 1)
     assert padded[0][1] == 0
+
+
+def test_computed_order_is_not_shuffled_or_stored(spark):
+    # Repeated, null and equal keys are numbered as by a stored column of the same values.
+    rows = [(i % 3, None if i % 11 == 0 else i % 40, i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "part int, id long, length int")
+    hashed = F.md5(F.concat(F.lit("7:"), F.col("id").cast("string")))
+    stored = global_rank(df.withColumn("_h", hashed), ["_h", "id"], group_by=["part"], num_partitions=5).drop("_h")
+    computed = global_rank(df, ["_h", "id"], group_by=["part"], num_partitions=5, computed={"_h": hashed})
+    assert computed.columns == [*df.columns, "rank"]
+    order = ["part", "rank"]
+    assert computed.select(stored.columns).orderBy(order).collect() == stored.orderBy(order).collect()
+
+
+def test_batches_shuffle_no_hashes(spark, monkeypatch):
+    located = []
+    checkpoint = type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df, *a, **b: located.append(df) or checkpoint(df, *a, **b))
+    rows = spark.createDataFrame([(i, i // 2, i % 7) for i in range(50)], "row_id long, id long, n int")
+    assert shuffled_batches(rows, "id", "n", epochs=3, batch_size=4, pool_batches=2).count() == 150
+    plan = located[0]._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("RepartitionByExpression") :].split("\n", 1)[1]
+    assert "_h" not in located[0].columns and "md5" not in below

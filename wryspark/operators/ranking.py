shuffled_training_batches: don't shuffle the hashes that order an epoch

Symptom: Batches of 20 epochs shuffled 413 MB for a table of 0.09 GB.
Evidence: 262 MB of them moved rows to be sorted by a hash of 32 characters, which doesn't compress and is not needed afterwards.
Fix: The ranking computes the hash again where it sorts the rows, so the hash is neither shuffled nor written to the checkpoint.
Effect: at 1 GB of input CPU 837 -> 816 s, shuffle 4.22 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 3752 -> 3558 s, shuffle 24.99 -> 14.25 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 754 -> 767 s, shuffle 4.22 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -24,7 +24,7 @@ on the partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ def global_rank(
     group_by: Sequence[str] = (),
     total_col: str | None = None,
     num_partitions: int | None = None,
+    computed: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add a 1-based row number over ``order_by`` (within ``group_by`` groups).
 
@@ -55,20 +56,26 @@ def global_rank(
     expressions such as ``F.desc('freq')``. Remaining columns break ties so
     the numbering is total. With ``total_col``, the group's row count is
     added too, which the split operators need for exact sizes.
+
+    ``computed`` names expressions of ``df``'s columns for use in ``order_by``. They order the
+    rows without being shuffled, stored or returned: each row's value is computed again where
+    it is sorted. That suits hashes, which are long and don't compress.
     """
-    group_by = list(group_by)
-    keys = [F.col(g).asc_nulls_first() for g in group_by] + [_sort_key(c) for c in order_by]
+    group_by, computed = list(group_by), dict(computed or {})
+    groups = [F.col(g).asc_nulls_first() for g in group_by]
     named = {c for c in order_by if isinstance(c, str)} | set(group_by)
     rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in named and orderable(df, c)]
-    keys = keys + rest + [F.col(_SALT).asc()]
+    keys = [*groups, *map(_sort_key, order_by), *rest, F.col(_SALT).asc()]
+    range_order = [computed[c].asc_nulls_first() if isinstance(c, str) and c in computed else _sort_key(c) for c in order_by]
+    range_keys = [*groups, *range_order, *rest, F.col(_SALT).asc()]
 
     salted = df.withColumn(_SALT, F.monotonically_increasing_id())
     if num_partitions:
-        ranged = salted.repartitionByRange(num_partitions, *keys)
+        ranged = salted.repartitionByRange(num_partitions, *range_keys)
     else:
-        ranged = salted.repartitionByRange(*keys)
-    located = ranged.sortWithinPartitions(*keys).withColumn(_MID, F.monotonically_increasing_id())
-    located = located.withColumn(_PID, F.shiftright(F.col(_MID), _LOCAL_BITS)).drop(_SALT)
+        ranged = salted.repartitionByRange(*range_keys)
+    located = ranged.withColumns(computed).sortWithinPartitions(*keys).withColumn(_MID, F.monotonically_increasing_id())
+    located = located.withColumn(_PID, F.shiftright(F.col(_MID), _LOCAL_BITS)).drop(_SALT, *computed)
     # The located table feeds both the offset counts and the final join; write
     # it once to the shared checkpoint folder so the sort runs once and the
     # positions stay fixed even if an executor is lost afterwards.
