@@ -1,5 +1,6 @@
 """Jobs that fit, save and compare comment classifiers, on small tables."""
 
+import gzip
 import math
 import random
 import re
@@ -16,6 +17,7 @@ from wryspark.operators.count_tree import fit_count_tree
 from wryspark.operators.held_out import score_held_out
 from wryspark.operators.labeler import comment_labeler
 from wryspark.plans import batching, classifiers, mean_vectors, naive_bayes, splits
+from wryspark.sources import tsv
 from wryspark.sources.tsv import read_tsv, with_positions
 
 
@@ -61,6 +63,17 @@ def test_tsv_columns_bind_by_name_and_positions_have_no_gaps(spark, tmp_path):
         read_tsv(spark, str(tmp_path), "score int")
 
 
+def test_headers_are_read_without_the_rows_below(spark, tmp_path):
+    # A made-up file that is cut off on purpose, so reading it to its end is an error; another is empty.
+    rows = "".join(f"{random.Random(i).random()}\t{i}\n" for i in range(100_000))
+    whole = gzip.compress(f"comment\tlabel\n{rows}".encode())
+    (tmp_path / "a b.tsv.gz").write_bytes(whole[: len(whole) // 2])
+    (tmp_path / "c.tsv").write_text("")
+    (tmp_path / "d.tsv").write_text("label\tcomment\n1\tx\n")
+    found = tsv._headers(spark, str(tmp_path))
+    assert {names: [f.rsplit("/", 1)[1] for f in files] for names, files in found.items()} == {("comment", "label"): ["a b.tsv.gz"], ("label", "comment"): ["d.tsv"]}
+
+
 def test_reports_follow_from_the_confusion_counts(spark, odd_dir):
     found = {(r["model"], r["label"]): r for r in classifiers.classifier_comparison(spark, odd_dir, svm_steps=5, tree_depth=2).collect()}
     cells = {(r["label"], r["prediction"]): r["n"] for r in naive_bayes.nb_holdout_confusion(spark, odd_dir).collect()}

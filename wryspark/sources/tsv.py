tsv_submission: read only the first line of a TSV file for its header

Symptom: Labelling TSV files read every line of them twice.
Evidence: Over 0.11 GB, 430962 of 1310717 rows read were lines scanned and sorted only to find each file's first one.
Fix: A short job for each file stops after its first line. Columns still bind by each file's own header.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 420 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.71 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 210 -> 69 MB; at 6 GB of input CPU 1478 -> 1362 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 26.56 -> 15.89 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 210 -> 120 MB; with hot keys, at 1 GB of input CPU 448 -> 406 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.71 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 210 -> 69 MB.

@@ -8,10 +8,11 @@ so 'NA', 'null', '' and null all come back apart.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -50,13 +51,18 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 
 def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``path`` by their column names: a row for each file reaches the driver."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    placed = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    """The files under ``path`` by their column names, reading no further than each file's first line."""
+
+    def first_line(file: str) -> Row | None:
+        return spark.read.text(file).where("_metadata.file_block_start = 0").head()
+
+    files = [unquote(file) for file in sorted(spark.read.text(path).inputFiles())]
     found: dict[tuple[str, ...], list[str]] = {}
-    for row in placed.groupBy("file").agg(F.min_by("value", "place").alias("header")).orderBy("file").collect():
-        names = next(csv.reader([row["header"].lstrip("\ufeff")], delimiter="\t"), [])
-        found.setdefault(tuple(names), []).append(unquote(row["file"]))
+    with ThreadPoolExecutor(16) as pool:  # a short job for each file
+        for file, row in zip(files, pool.map(first_line, files), strict=True):
+            if row:
+                names = next(csv.reader([row["value"].lstrip("\ufeff")], delimiter="\t"), [])
+                found.setdefault(tuple(names), []).append(file)
     return found
 
 
